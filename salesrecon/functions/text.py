@@ -3,15 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters Python's str.strip() treats as white space: ASCII space and controls
-# \t \n \v \f \r, the separators \x1c-\x1f, NEL, and every Unicode space separator.
-_SPACE = r"[\s\p{Z}\x{1c}-\x{1f}\x{85}]"
-_OUTER_SPACE = rf"^{_SPACE}+|{_SPACE}+$"
+# Every character Python's str.strip() removes: the white-space code points of Unicode's
+# Basic Multilingual Plane (tab, line breaks, separators 0x1c-0x1f, space, NEL, no-break
+# space and the Unicode space separators); there are none above it.
+WHITE_SPACE = "".join(chr(i) for i in range(0x10000) if chr(i).isspace())
 
 
 def strip_space(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space; inner spaces, case and accents stay."""
-    return F.regexp_replace(c, _OUTER_SPACE, "")
+    """Remove leading and trailing Unicode white space; inner spaces, case and accents stay.
+
+    A character-set trim, not a regular expression, so it stays cheap on long cells.
+    """
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def blank_to_null(c: Column) -> Column:

@@ -29,22 +29,21 @@ def flag_repeats(
     lines: DataFrame,
     group: Sequence[str] = ("book", "month"),
     key: str = "line_key",
-    order: Sequence[str] = ("source_row", "source"),
+    order: str = "source_row",
 ) -> DataFrame:
-    """Add ``is_repeat_paste``: within ``group``, every line sharing ``key`` except the first
-    by ``order`` is a repeat. All lines are kept.
+    """Add ``is_repeat_paste``: within ``group``, every line sharing ``key`` except the one
+    with the smallest ``order`` is a repeat. All lines are kept.
 
     The first copy is found by aggregating the minimum order per key, which combines on the
     map side, and joined back. A window partitioned by the key would send every copy of a
     heavily repeated line to one task; the join instead lets adaptive execution split such a
     key over several tasks, or broadcast the per-key minimum when it is small.
     """
-    group, order = list(group), list(order)
-    rank = F.struct(*[F.col(c) for c in order])
-    firsts = lines.groupBy(*group, key).agg(F.min(rank).alias("_first"))
+    group = list(group)
+    firsts = lines.groupBy(*group, key).agg(F.min(order).alias("_first"))
     return (
         lines.join(firsts, [*group, key])
-        .withColumn("is_repeat_paste", rank != F.col("_first"))
+        .withColumn("is_repeat_paste", F.col(order) != F.col("_first"))
         .drop("_first")
     )
 

@@ -13,6 +13,8 @@ Spark broadcasts them back onto the lines when they are small and otherwise join
 adaptive skew handling, so a source holding a third of all lines is split across tasks.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,9 +53,9 @@ def export_rows(tab_rows: DataFrame, drop_files: DataFrame) -> DataFrame:
     Columns: ``book, readable, well_named, origin ('tab'|'drop'), source, month, row_no,
     kinds, cells, pre_rule, pre_message``. ``pre_rule`` is a drop's first failing rule among name, encoding, csv and
     empty; each drop also has one status row with ``row_no`` NULL so that files without
-    records are still seen.
+    records are still seen. Copies of a stored tab row appear once.
     """
-    tabs = workbook_tabs_scan(tab_rows).select(
+    tabs = workbook_tabs_scan(tab_rows, unique=False).select(
         "book",
         F.lit(True).alias("readable"),
         F.lit(True).alias("well_named"),
@@ -90,7 +92,10 @@ def export_rows(tab_rows: DataFrame, drop_files: DataFrame) -> DataFrame:
         rule.alias("pre_rule"),
         F.concat(F.col("book"), F.lit("/"), message).alias("pre_message"),
     )
-    return tabs.unionByName(drop_rows)
+    # One hash aggregation removes copies of stored tab rows; drops have unique paths and
+    # pass through it too, so every later branch of a plan reuses this one shuffle and the
+    # files are parsed once.
+    return tabs.unionByName(drop_rows).distinct()
 
 
 def _where(source: Column, row: Column) -> Column:
@@ -101,71 +106,82 @@ def annotate_rows(rows: DataFrame) -> DataFrame:
     """Add each row's rule results and its normalized line fields.
 
     Adds ``is_data`` (a row below the header), ``is_blank`` (no cell holds text),
-    ``n_cells``, ``sale_date``, ``qty``, ``row_rule`` and ``row_message`` (first failing
-    row rule), the four stripped text fields, and for row 1 ``header_ok`` and ``header_text``.
+    ``n_cells``, ``sale_date``, ``qty``, ``period_ok``, ``row_rule`` and ``row_message``
+    (first failing row rule), the four stripped text fields, and for row 1 ``header_ok`` and
+    ``header_text``.
+
+    Built in three projections so each parsed value is computed once: Spark keeps
+    projections apart when merging them would evaluate a non-trivial expression twice.
     """
     cells = F.col("cells")
-    date_text = cell(cells, 1)
-    qty_text = cell(cells, 5)
-    sale_date = iso_date(strip_space(date_text))
-    qty = whole_number(strip_space(qty_text))
-    period_ok = F.coalesce(F.date_format(sale_date, "yyyy-MM") == F.col("month"), F.lit(False))
-    n_cells = F.size(cells)
-    rule = (
-        F.when(n_cells < 6, "width")
-        .when(sale_date.isNull(), "date")
-        .when(qty.isNull(), "qty")
+    parsed = rows.select(
+        "*",
+        (F.col("row_no") > 1).alias("is_data"),
+        (~F.exists(cells, lambda c: c.isNotNull() & (c != ""))).alias("is_blank"),
+        F.size(cells).alias("n_cells"),
+        iso_date(strip_space(cell(cells, 1))).alias("sale_date"),
+        whole_number(strip_space(cell(cells, 5))).alias("qty"),
+        *[
+            blank_to_null(strip_space(cell(cells, i))).alias(name)
+            for i, name in ((2, "invoice"), (3, "customer"), (4, "product_code"), (6, "rep_code"))
+        ],
+    )
+    period_ok = F.coalesce(
+        F.date_format("sale_date", "yyyy-MM") == F.col("month"), F.lit(False)
+    )
+    ruled = parsed.select(
+        "*",
+        period_ok.alias("period_ok"),
+        F.when(F.col("n_cells") < 6, "width")
+        .when(F.col("sale_date").isNull(), "date")
+        .when(F.col("qty").isNull(), "qty")
         .when(~period_ok, "period")
+        .alias("row_rule"),
     )
+    rule = F.col("row_rule")
     where = _where(F.col("source"), F.col("row_no"))
     message = (
         F.when(rule == "width", F.concat(
-            where, F.lit(": expected 6 columns, got "), n_cells.cast("string")))
+            where, F.lit(": expected 6 columns, got "), F.col("n_cells").cast("string")))
         .when(rule == "date", F.concat(
-            where, F.lit(": date '"), F.coalesce(date_text, F.lit("")),
+            where, F.lit(": date '"), F.coalesce(cell(cells, 1), F.lit("")),
             F.lit("' is not YYYY-MM-DD")))
         .when(rule == "qty", F.concat(
-            where, F.lit(": quantity '"), F.coalesce(qty_text, F.lit("")),
+            where, F.lit(": quantity '"), F.coalesce(cell(cells, 5), F.lit("")),
             F.lit("' is not a whole number")))
         .when(rule == "period", F.concat(
-            where, F.lit(": "), sale_date.cast("string"), F.lit(" is outside "),
+            where, F.lit(": "), F.col("sale_date").cast("string"), F.lit(" is outside "),
             F.coalesce(F.col("month"), F.lit("its month"))))
     )
     header = F.transform(
         F.slice(cells, 1, len(EXPORT_HEADER)), lambda c: strip_space(F.coalesce(c, F.lit("")))
     )
-    return rows.select(
+    first = F.col("row_no") == 1
+    return ruled.select(
         "*",
-        (F.col("row_no") > 1).alias("is_data"),
-        (~F.exists(cells, lambda c: c.isNotNull() & (c != ""))).alias("is_blank"),
-        n_cells.alias("n_cells"),
-        sale_date.alias("sale_date"),
-        qty.alias("qty"),
-        period_ok.alias("period_ok"),
-        rule.alias("row_rule"),
         message.alias("row_message"),
-        *[
-            blank_to_null(strip_space(cell(cells, i))).alias(name)
-            for i, name in ((2, "invoice"), (3, "customer"), (4, "product_code"), (6, "rep_code"))
-        ],
-        F.when(F.col("row_no") == 1, header == F.array(*[F.lit(h) for h in EXPORT_HEADER]))
-        .alias("header_ok"),
-        F.when(F.col("row_no") == 1, F.array_join(cells, ", ", "")).alias("header_text"),
+        F.when(first, header == F.array(*[F.lit(h) for h in EXPORT_HEADER])).alias("header_ok"),
+        F.when(first, F.array_join(cells, ", ", "")).alias("header_text"),
     )
 
 
 def source_status(rows: DataFrame) -> DataFrame:
     """One row per source: its first failing file rule (``file_rule``) and message, the
-    header row's text (``got``) and whether any line passes the row rules (``has_line``)."""
-    status = rows.groupBy(*SOURCE_KEY, "month").agg(
-        F.max("pre_rule").alias("pre_rule"),
-        F.max("pre_message").alias("pre_message"),
+    header row's text (``got``) and whether any line passes the row rules (``has_line``).
+
+    The aggregation keeps only flags in its buffers (the drop rule is constant per file and
+    grouped on), so Spark runs it as a hash aggregation combined before the shuffle.
+    """
+    status = rows.groupBy(*SOURCE_KEY, "month", "pre_rule", "pre_message").agg(
         F.max(F.when(F.col("row_no") == 1, F.col("header_ok"))).alias("header_ok"),
-        F.max(F.when(F.col("row_no") == 1, F.col("header_text"))).alias("got"),
         F.max(
             F.col("is_data") & ~F.col("is_blank") & F.col("row_rule").isNull()
         ).alias("has_line"),
     )
+    headers = rows.where(F.col("row_no") == 1).select(
+        *SOURCE_KEY, F.col("header_text").alias("got")
+    )
+    status = status.join(headers, SOURCE_KEY, "left")
     header_failed = ~F.coalesce(F.col("header_ok"), F.lit(False))
     file_rule = F.coalesce(F.col("pre_rule"), F.when(header_failed, "header"))
     header_message = F.concat(
@@ -234,12 +250,15 @@ def _with_rule(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
 class Validation:
     """All validation results of one set of inputs, as lazy DataFrames.
 
-    The annotated rows and the per-source table are shared by every result, so a plan
-    that needs both lines and rejects reads and shuffles the input once.
+    The annotated rows feed both the per-source verdicts and the lines, so a plan reads
+    them in two branches. ``materialize`` (for example a write to a staging table) stores
+    them once so the input is read, parsed and shuffled once.
     """
 
-    def __init__(self, tab_rows: DataFrame, drop_files: DataFrame, master_rows: DataFrame):
-        self.rows = annotate_rows(export_rows(tab_rows, drop_files))
+    def __init__(self, tab_rows: DataFrame, drop_files: DataFrame, master_rows: DataFrame,
+                 materialize: Callable[[DataFrame, str], DataFrame] | None = None):
+        rows = annotate_rows(export_rows(tab_rows, drop_files))
+        self.rows = materialize(rows, "rows") if materialize else rows
         self.status = source_status(self.rows)
         self.overlaps = month_overlaps(self.status)
         self.verdicts = source_verdicts(self.status, self.overlaps)

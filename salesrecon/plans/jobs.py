@@ -21,7 +21,11 @@ from salesrecon.sources import drops, tables, workbook
 
 
 def _pipe(spark: SparkSession, folder: str) -> SalesPipeline:
-    return SalesPipeline(tables.read_inputs(spark, folder))
+    """The pipeline over the inputs in ``folder``, staging its shared intermediates (the
+    annotated rows, the flagged lines and the fact) under a new folder of the session's
+    shared folder."""
+    staging = new_run(_root(spark, "staging"))
+    return SalesPipeline(tables.read_inputs(spark, folder), staging=staging)
 
 
 def _root(spark: SparkSession, job: str) -> str:

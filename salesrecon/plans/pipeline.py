@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from salesrecon.operators import dedupe, quality, reconcile, temporal
 from salesrecon.operators import summary as summaries
 from salesrecon.operators.validate import Validation
+from salesrecon.plans.publish import write_table
 from salesrecon.sources.tables import Inputs
 from salesrecon.sources.workbook import reported_summary_scan, workbook_lookup_scan
 
@@ -60,8 +61,9 @@ class SalesPipeline:
 
     def __init__(self, inputs: Inputs, lines: DataFrame | None = None,
                  fact: DataFrame | None = None, summary: DataFrame | None = None,
-                 reported: DataFrame | None = None):
+                 reported: DataFrame | None = None, staging: str | None = None):
         self.inputs = inputs
+        self.staging = staging
         if lines is not None:
             self.__dict__["lines"] = lines
         if fact is not None:
@@ -74,7 +76,15 @@ class SalesPipeline:
     # ingest
     @cached_property
     def validation(self) -> Validation:
-        return Validation(self.inputs.tab_rows, self.inputs.drop_files, self.inputs.master_rows)
+        return Validation(self.inputs.tab_rows, self.inputs.drop_files, self.inputs.master_rows,
+                          materialize=self._stage if self.staging else None)
+
+    def _stage(self, df: DataFrame, name: str) -> DataFrame:
+        """With a ``staging`` folder, store ``df`` there as Parquet and read it back, so the
+        several branches reading it share one computation and prune its columns."""
+        if self.staging is None:
+            return df
+        return write_table(df, f"{self.staging}/{name}")
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -112,7 +122,7 @@ class SalesPipeline:
 
     @cached_property
     def flagged(self) -> DataFrame:
-        return dedupe.flag_repeats(self.keyed)
+        return self._stage(dedupe.flag_repeats(self.keyed), "flagged")
 
     @cached_property
     def real(self) -> DataFrame:
@@ -120,7 +130,7 @@ class SalesPipeline:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return build_fact(self.real, self.windows, self.reps)
+        return self._stage(build_fact(self.real, self.windows, self.reps), "fact")
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -237,10 +247,20 @@ class SalesPipeline:
 
     def replayed(self) -> "SalesPipeline":
         """The same pipeline with the old rules' replay standing in for the reported
-        Summary: every gap must then be fully explained."""
+        Summary: every gap must then be fully explained. Everything built so far is shared;
+        only the comparison with the reported figures is redone."""
         replay = reconcile.replayed_as_reported(self.legacy_summary)
-        return SalesPipeline(self.inputs, lines=self.lines, fact=self.fact, summary=self.summary,
-                             reported=replay)
+        self.summary, self.stale_detail  # build (and stage) what both pipelines share first
+        other = SalesPipeline(self.inputs, staging=self.staging)
+        other.__dict__.update(
+            {k: v for k, v in self.__dict__.items() if k not in _REPORTED_DEPENDENT}
+        )
+        other.__dict__["reported"] = replay
+        return other
+
+
+# Results that depend on the reported Summary.
+_REPORTED_DEPENDENT = {"reported", "aligned", "diffs", "gaps", "causes", "statuses"}
 
 
 def _with_zero(counts: DataFrame, expected: list[tuple[str, str]], check: str) -> DataFrame:

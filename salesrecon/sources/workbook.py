@@ -2,7 +2,9 @@
 
 Workbooks arrive as cell rows, one row per stored spreadsheet row with its cached values as
 text and a string of cell kinds. Rows equal in ``(workbook, sheet, row_no)`` are copies of one
-stored row, so every reader keeps one of them.
+stored row, so every reader keeps one of them with ``distinct()``: a hash aggregation keyed on
+the whole row, which collapses copies before the shuffle and needs no sort, where keeping the
+first of each key would hold the cell arrays in a sorted aggregation buffer.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -35,16 +37,18 @@ def book_id(workbook: Column) -> Column:
     return F.regexp_extract(workbook, r"([^/]+?)(?:\.xlsx)?$", 1)
 
 
-def workbook_tabs_scan(tab_rows: DataFrame) -> DataFrame:
+def workbook_tabs_scan(tab_rows: DataFrame, unique: bool = True) -> DataFrame:
     """Every stored row of every ``Raw - yyyy-MM`` tab, header and blank rows included.
 
     Columns past the sixth are the old workbook's formula columns and are dropped; shorter
-    rows stay short. Returns ``book, month, source, source_row, kinds, cells``.
+    rows stay short. Returns ``book, month, source, source_row, kinds, cells``. With
+    ``unique=False`` copies of a stored row are left for the caller to remove.
     """
+    rows = tab_rows.where(
+        F.col("sheet").startswith("Raw - ") & F.col("sheet").rlike(RAW_TAB)
+    ).select(*KEY, "kinds", "cells")
     return (
-        tab_rows.where(F.col("sheet").startswith("Raw - ") & F.col("sheet").rlike(RAW_TAB))
-        .select(*KEY, "kinds", "cells")
-        .dropDuplicates(KEY)
+        (rows.distinct() if unique else rows)
         .select(
             book_id(F.col("workbook")).alias("book"),
             F.regexp_extract("sheet", RAW_TAB, 1).alias("month"),
@@ -81,7 +85,7 @@ def workbook_lookup_scan(master_rows: DataFrame) -> DataFrame:
     rows = (
         master_rows.where(F.col("sheet").isin("Products", "Reps") & (F.col("row_no") >= 2))
         .select(*KEY, "kinds", "cells")
-        .dropDuplicates(KEY)
+        .distinct()
         .where(_not_empty(F.col("cells")))
     )
     is_product = F.col("sheet") == "Products"
@@ -102,7 +106,7 @@ def _summary_rows(tab_rows: DataFrame) -> DataFrame:
     return (
         tab_rows.where(F.col("sheet") == "Summary")
         .select(*KEY, "kinds", "cells")
-        .dropDuplicates(KEY)
+        .distinct()
         .withColumn("book", book_id(F.col("workbook")))
     )
 
