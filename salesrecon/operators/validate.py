@@ -264,6 +264,14 @@ class Validation:
         self.verdicts = source_verdicts(self.status, self.overlaps)
         self.master_rows = master_rows
 
+    @staticmethod
+    def line_schema() -> str:
+        """DDL of an accepted line."""
+        return (
+            "book string, month string, source string, source_row int, sale_date date, "
+            "invoice string, customer string, product_code string, qty int, rep_code string"
+        )
+
     def _judged_lines(self) -> DataFrame:
         return _with_rule(_line_rows(self.rows), self.verdicts)
 
