@@ -35,6 +35,8 @@ LINE_COLUMNS = [
     "rep_code",
 ]
 REJECT_COLUMNS = ["book", "source", "source_row", "rule", "message"]
+# Largest per-source verdict table broadcast to every task (about 100 bytes a row).
+BROADCAST_ROWS = 200_000
 SOURCE_KEY = ["book", "origin", "source"]
 
 
@@ -261,7 +263,14 @@ class Validation:
         self.rows = materialize(rows, "rows") if materialize else rows
         self.status = source_status(self.rows)
         self.overlaps = month_overlaps(self.status)
-        self.verdicts = source_verdicts(self.status, self.overlaps)
+        verdicts = source_verdicts(self.status, self.overlaps)
+        if materialize:
+            # One row per source: stored, counted, and broadcast onto the lines only when
+            # the count is under the limit; above it the join shuffles both sides.
+            verdicts = materialize(verdicts, "verdicts")
+            if verdicts.count() <= BROADCAST_ROWS:
+                verdicts = F.broadcast(verdicts)
+        self.verdicts = verdicts
         self.master_rows = master_rows
 
     @staticmethod
