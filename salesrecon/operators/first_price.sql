@@ -20,8 +20,6 @@ typed AS (
             WHEN regexp_matches(substring(trim(cells[5], (SELECT chars FROM ws)), 1, 10),
                                 '^\d{4}-\d{2}-\d{2}$')
                 THEN TRY_CAST(substring(trim(cells[5], (SELECT chars FROM ws)), 1, 10) AS DATE)
-            WHEN regexp_matches(trim(cells[5], (SELECT chars FROM ws)), '^\d{8}$')
-                THEN TRY_STRPTIME(trim(cells[5], (SELECT chars FROM ws)), '%Y%m%d')::DATE
         END AS effective_from,
         row_no AS source_row
     FROM stored

@@ -417,7 +417,7 @@ def reconcile_books(spark: SparkSession, folder: str) -> DataFrame:
     inputs = tables.read_inputs(spark, folder)
     root = _root(spark, "reconcile_books")
     run = new_run(root)
-    lines = SalesPipeline(inputs).lines
+    lines = _pipe(spark, folder).lines
     marts = close.build_marts(inputs, lines, run)
     result = close.reconcile_books(inputs, lines, marts.fact, marts.summary, run)
     if marts.passed:

@@ -65,9 +65,11 @@ def _not_empty(cells: Column) -> Column:
 
 
 def _cell_date(cells: Column, kinds: Column, position: int) -> Column:
-    text = strip_space(cell(cells, position))
-    return F.when(kind(kinds, position) == "d", F.try_to_date(F.substring(text, 1, 10)))\
-        .otherwise(iso_date(text))
+    """A date cell's date, or text whose first ten characters are ``yyyy-MM-dd``."""
+    head = F.substring(strip_space(cell(cells, position)), 1, 10)
+    return F.when(kind(kinds, position) == "d", F.try_to_date(head)).otherwise(
+        F.when(head.rlike(r"^\d{4}-\d{2}-\d{2}$"), iso_date(head))
+    )
 
 
 def _cell_price(cells: Column, position: int) -> Column:
