@@ -65,6 +65,12 @@ def reported_summary_scan(spark: SparkSession, folder: str) -> DataFrame:
     return workbook.reported_summary_scan(tables.read_table(spark, folder, "tab_rows"))
 
 
+def summary_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """book, source, source_row, rule, message of every workbook whose Summary tab has no
+    header row, so the branch can fix the tab that reconciliation could not read."""
+    return workbook.summary_rejects(tables.read_table(spark, folder, "tab_rows"))
+
+
 def union_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted lines from tabs and drops before the overlap rule, duplicates kept."""
     return _pipe(spark, folder).validation.lines_before_overlap()
