@@ -172,3 +172,14 @@ def test_reconciliation_law_holds_to_the_cent(small):
         F.sum("revenue_effect").alias("e")).collect()}
     for r in small.statuses.where(~F.col("is_new")).collect():
         assert r.revenue_gap == effects.get((r.book, r.month), 0) + r.unexplained
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_every_data_row_is_blank_rejected_or_accepted(which, request):
+    v = request.getfixturevalue(which).validation
+    clean = v.status.where(F.col("file_rule").isNull()).select("book", "origin", "source")
+    data = v.rows.where(F.col("is_data")).join(clean, ["book", "origin", "source"], "left_semi")
+    blank = data.where(F.col("is_blank")).count()
+    rejected = v.row_rejects().count()
+    accepted = v.lines_before_overlap().count()
+    assert data.count() == blank + rejected + accepted
