@@ -9,6 +9,7 @@ rerunning is always safe.
 import uuid
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ def current_run(spark: SparkSession, root: str) -> str | None:
     markers = f"{root.rstrip('/')}/_published"
     try:
         row = spark.read.text(markers).agg(F.max("value")).first()
-    except Exception:  # no run published yet
+    except AnalysisException:  # no run published yet
         return None
     return row[0] if row else None
 

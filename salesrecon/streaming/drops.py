@@ -21,6 +21,7 @@ values brought to the driver, to prune the stored tables.
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,7 +46,12 @@ def read_drop_stream(spark: SparkSession, landing: str, fmt: str = "parquet",
     the export files themselves under ``<book>/<name>`` folders."""
     reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "binaryFile":
-        files = reader.format("binaryFile").option("recursiveFileLookup", "true").load(landing)
+        files = (
+            reader.format("binaryFile")
+            .schema("path string, modificationTime timestamp, length long, content binary")
+            .option("recursiveFileLookup", "true")
+            .load(landing)
+        )
         return files.select(
             F.concat(F.lit("incoming/"), F.regexp_extract("path", r"([^/]+/[^/]+)$", 1))
             .alias("path"),
@@ -95,7 +101,7 @@ class DropStream:
         try:
             self.spark.read.parquet(self._path(table)).schema
             return True
-        except Exception:  # nothing stored yet
+        except AnalysisException:  # nothing stored yet
             return False
 
     def _read(self, table: str) -> DataFrame | None:
@@ -126,9 +132,9 @@ class DropStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """One micro-batch of arrived drop files."""
         empty = self.spark.createDataFrame([], CELL_SCHEMA)
-        rows_path = f"{self.out}/work/batch={batch_id}/rows"
+        work = f"{self.out}/work/batch={batch_id}"
         v = Validation(empty, batch, self.master_rows,
-                       materialize=lambda df, _name: write_table(df, rows_path))
+                       materialize=lambda df, name: write_table(df, f"{work}/{name}"))
         rejects = v.file_rejects().where(F.col("rule") != "overlap").unionByName(v.row_rejects())
         write_table(rejects, self._path("rejects", batch_id))
         lines = write_table(v.lines_before_overlap(), self._path("lines", batch_id),
