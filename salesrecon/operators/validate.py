@@ -107,7 +107,8 @@ def _where(source: Column, row: Column) -> Column:
 def annotate_rows(rows: DataFrame) -> DataFrame:
     """Add each row's rule results and its normalized line fields.
 
-    Adds ``is_data`` (a row below the header), ``is_blank`` (no cell holds text),
+    Replaces ``cells`` and ``kinds`` with ``is_data`` (a row below the header),
+    ``is_blank`` (no cell holds text),
     ``n_cells``, ``sale_date``, ``qty``, ``period_ok``, ``row_rule`` and ``row_message``
     (first failing row rule), the four stripped text fields, and for row 1 ``header_ok`` and
     ``header_text``.
@@ -159,8 +160,9 @@ def annotate_rows(rows: DataFrame) -> DataFrame:
         F.slice(cells, 1, len(EXPORT_HEADER)), lambda c: strip_space(F.coalesce(c, F.lit("")))
     )
     first = F.col("row_no") == 1
+    # The raw cells are not needed once parsed, so they are not carried (or staged) further.
     return ruled.select(
-        "*",
+        *[c for c in ruled.columns if c not in ("cells", "kinds")],
         message.alias("row_message"),
         F.when(first, header == F.array(*[F.lit(h) for h in EXPORT_HEADER])).alias("header_ok"),
         F.when(first, F.array_join(cells, ", ", "")).alias("header_text"),
