@@ -73,13 +73,11 @@ def export_rows(tab_rows: DataFrame, drop_files: DataFrame) -> DataFrame:
     drops = drop_records(drop_files)
     rule = _drop_rule(F.col("month"), F.col("encoding"), F.col("csv_error"), F.col("n_records"))
     message = (
-        F.when(rule == "name", F.concat(
-            F.lit("Monthly drops must be named YYYY-MM.csv, got "), F.col("file")))
-        .when(rule == "encoding", F.concat(
-            F.col("file"), F.lit(": unknown text encoding; save it as UTF-8")))
-        .when(rule == "csv", F.concat(
-            F.col("file"), F.lit(": not a readable CSV ("), F.col("csv_error"), F.lit(")")))
-        .when(rule == "empty", F.concat(F.col("file"), F.lit(" is empty")))
+        F.when(rule == "name", F.lit(": monthly drops must be named YYYY-MM.csv"))
+        .when(rule == "encoding", F.lit(": unknown text encoding; save it as UTF-8"))
+        .when(rule == "csv", F.concat(F.lit(": not a readable CSV ("), F.col("csv_error"),
+                                      F.lit(")")))
+        .when(rule == "empty", F.lit(": the file is empty"))
     )
     drop_rows = drops.select(
         "book",
@@ -92,7 +90,7 @@ def export_rows(tab_rows: DataFrame, drop_files: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("kinds"),
         "cells",
         rule.alias("pre_rule"),
-        F.concat(F.col("book"), F.lit("/"), message).alias("pre_message"),
+        F.concat(F.col("book"), F.lit("/"), F.col("file"), message).alias("pre_message"),
     )
     # One hash aggregation removes copies of stored tab rows; drops have unique paths and
     # pass through it too, so every later branch of a plan reuses this one shuffle and the

@@ -75,7 +75,7 @@ def test_each_bad_file_and_row_is_named(checked):
     v, _ = checked
     rejects = rejects_of(v)
     expect = {
-        ("BK-000001", "2024-07.csv", None): ("empty", "is empty"),
+        ("BK-000001", "2024-07.csv", None): ("empty", "empty"),
         ("BK-000002", "2024-07.csv", 2): ("width", "expected 6 columns"),
         ("BK-000003", "2024-07.csv", 2): ("qty", "row 2"),
         ("BK-000004", "2024-07.csv", 2): ("qty", "not a whole number"),
@@ -85,7 +85,7 @@ def test_each_bad_file_and_row_is_named(checked):
         ("BK-000009", "july.csv", None): ("name", "YYYY-MM.csv"),
         ("BK-000010", "2024-07.csv", None): ("encoding", "encoding"),
         ("BK-000011", "2024-07.csv", 4): ("qty", "row 4"),
-        ("BK-000012", "2024-07.csv", None): ("empty", "is empty"),
+        ("BK-000012", "2024-07.csv", None): ("empty", "empty"),
         ("BK-000001", "Raw - 2024-05", 4): ("width", "expected 6 columns"),
         (None, "Products", 3): ("price", "Products row 3"),
     }
