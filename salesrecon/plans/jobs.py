@@ -447,6 +447,15 @@ def checks_report(spark: SparkSession, folder: str) -> DataFrame:
     return report
 
 
+def formula_safe_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The checks report exactly as exported to CSV: every text that starts with ``=``
+    (a branch's typed formula, a hand-typed label) gets a leading quote, so a spreadsheet
+    opening the file shows it as text instead of running it."""
+    pipe = _pipe(spark, folder)
+    return reports.formula_safe_frame(
+        reports.checks_report(pipe.statuses, pipe.diffs, pipe.causes))
+
+
 def summary_report(spark: SparkSession, folder: str) -> DataFrame:
     """The rebuilt Summary under the business's headings, also written as CSV."""
     pipe = _pipe(spark, folder)
