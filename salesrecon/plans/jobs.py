@@ -425,7 +425,7 @@ def reconcile_books(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run(root)
     lines = _pipe(spark, folder).lines
     marts = close.build_marts(inputs, lines, run)
-    result = close.reconcile_books(inputs, lines, marts.fact, marts.summary, run)
+    result = close.reconcile_books(inputs, lines, marts.fact, marts.summary, run, marts.flagged)
     if marts.passed:
         publish(spark, root, run)
     return result.month_checks
