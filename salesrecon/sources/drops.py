@@ -8,12 +8,18 @@ cluster by file, and everything after it is Spark SQL.
 
 import csv
 import io
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The per-file functions below run in executor Python workers. Shipping them by value means
+# the workers need only the standard library and pandas, not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # A drop's name names its month.
 DROP_NAME = r"^(\d{4}-\d{2})\.csv$"
 
