@@ -6,6 +6,8 @@ new run under the session's shared folder first. Column names and order are thos
 each job's docstring.
 """
 
+from collections import OrderedDict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +22,30 @@ from salesrecon.session import shared_folder
 from salesrecon.sources import drops, tables, workbook
 
 
+# Pipelines of recent input versions in this process, reused by later jobs in the session.
+_PIPELINES: OrderedDict[tuple[str, str, int, int], SalesPipeline] = OrderedDict()
+_KEEP = 4
+
+
 def _pipe(spark: SparkSession, folder: str) -> SalesPipeline:
     """The pipeline over the inputs in ``folder``, staging its shared intermediates (the
     annotated rows, the flagged lines and the fact) under a new folder of the session's
-    shared folder."""
-    staging = new_run(_root(spark, "staging"))
-    return SalesPipeline(tables.read_inputs(spark, folder), staging=staging)
+    shared folder.
+
+    Jobs over the same, unchanged inputs in one session share one pipeline, so the
+    intermediates are built once for all of them. The inputs are identified by a hash of
+    their files' paths, sizes and modification times, computed by Spark.
+    """
+    key = (spark.sparkContext.applicationId, folder, *tables.input_version(spark, folder))
+    pipe = _PIPELINES.get(key)
+    if pipe is None:
+        staging = new_run(_root(spark, "staging"))
+        pipe = SalesPipeline(tables.read_inputs(spark, folder), staging=staging)
+        _PIPELINES[key] = pipe
+        while len(_PIPELINES) > _KEEP:
+            _PIPELINES.popitem(last=False)
+    _PIPELINES.move_to_end(key)
+    return pipe
 
 
 def _root(spark: SparkSession, job: str) -> str:

@@ -3,6 +3,9 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+INPUT_TABLES = ("tab_rows", "master_rows", "drop_files")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,3 +35,18 @@ def read_inputs(spark: SparkSession, folder: str) -> Inputs:
         master_rows=read_table(spark, folder, "master_rows"),
         drop_files=read_table(spark, folder, "drop_files"),
     )
+
+
+def input_version(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """``(files, hash)`` identifying the current files of the three inputs in ``folder``:
+    their paths, sizes and modification times. A listing only; no content is read."""
+    paths = [f"{folder.rstrip('/')}/{name}.parquet" for name in INPUT_TABLES]
+    listing = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.parquet")
+        .load(paths)
+        .select(F.xxhash64("path", "length", "modificationTime").alias("h"))
+    )
+    row = listing.agg(F.count(F.lit(1)).alias("n"), F.bit_xor("h").alias("h")).first()
+    return int(row["n"]), int(row["h"] or 0)
