@@ -84,7 +84,8 @@ class SalesPipeline:
         several branches reading it share one computation and prune its columns."""
         if self.staging is None:
             return df
-        return write_table(df, f"{self.staging}/{name}")
+        # Each staged table is written once; replacing one that readers use is a bug.
+        return write_table(df, f"{self.staging}/{name}", mode="errorifexists")
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -211,7 +212,8 @@ class SalesPipeline:
 
     @cached_property
     def diffs(self) -> DataFrame:
-        return reconcile.summary_diff(self.summary, self.reported, self.aligned)
+        return self._stage(reconcile.summary_diff(self.summary, self.reported, self.aligned),
+                           "diffs")
 
     @cached_property
     def gaps(self) -> DataFrame:
@@ -235,11 +237,13 @@ class SalesPipeline:
 
     @cached_property
     def causes(self) -> DataFrame:
-        return reconcile.explain_causes(self.repeat_causes, self.stale_causes, self.gaps)
+        return self._stage(
+            reconcile.explain_causes(self.repeat_causes, self.stale_causes, self.gaps), "causes")
 
     @cached_property
     def statuses(self) -> DataFrame:
-        return reconcile.month_status(self.aligned, self.gaps, self.causes)
+        return self._stage(reconcile.month_status(self.aligned, self.gaps, self.causes),
+                           "statuses")
 
     @cached_property
     def legacy_summary(self) -> DataFrame:
@@ -248,19 +252,25 @@ class SalesPipeline:
     def replayed(self) -> "SalesPipeline":
         """The same pipeline with the old rules' replay standing in for the reported
         Summary: every gap must then be fully explained. Everything built so far is shared;
-        only the comparison with the reported figures is redone."""
+        only the comparison with the reported figures is redone, once per pipeline."""
+        if "_replayed" in self.__dict__:
+            return self.__dict__["_replayed"]
         replay = reconcile.replayed_as_reported(self.legacy_summary)
         self.summary, self.stale_detail  # build (and stage) what both pipelines share first
-        other = SalesPipeline(self.inputs, staging=self.staging)
+        staging = None if self.staging is None else f"{self.staging}/replay"
+        other = SalesPipeline(self.inputs, staging=staging)
         other.__dict__.update(
             {k: v for k, v in self.__dict__.items() if k not in _REPORTED_DEPENDENT}
         )
+        other.staging = staging
         other.__dict__["reported"] = replay
+        self.__dict__["_replayed"] = other
         return other
 
 
 # Results that depend on the reported Summary.
-_REPORTED_DEPENDENT = {"reported", "aligned", "diffs", "gaps", "causes", "statuses"}
+_REPORTED_DEPENDENT = {"reported", "aligned", "diffs", "gaps", "causes", "statuses",
+                       "_replayed"}
 
 
 def _with_zero(counts: DataFrame, expected: list[tuple[str, str]], check: str) -> DataFrame:

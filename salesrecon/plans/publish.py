@@ -37,9 +37,12 @@ def current_run(spark: SparkSession, root: str) -> str | None:
     return row[0] if row else None
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (a folder of a new run) and read it back."""
-    writer = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                mode: str = "overwrite") -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` (a folder of a new run) and read it back.
+
+    ``mode="errorifexists"`` refuses to replace a table, for folders written once."""
+    writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
