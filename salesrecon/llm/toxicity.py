@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesrecon.llm.shared import plain_words
 
-BEGINNINGS = (4, 5)
+BEGINNINGS = (4, 5, 6)
 MAX_FEATURES = 1000
 
 
