@@ -1,4 +1,4 @@
-"""Token ids of whole texts, with ids of repeated words kept from text to text."""
+"""Token ids of whole texts, with the ids of repeated words kept from text to text."""
 
 import os
 import re
@@ -6,19 +6,20 @@ from functools import lru_cache
 
 import numpy as np
 
-PIECES = re.compile(r"\s*\S+|\s+")
+PIECES = re.compile(r"\s*[^\W_]+|\s*(?:[^\w\s]|_)+[^\W_]*|\s+")
 # What keeps a text from being encoded piece by piece: names of special tokens, and control
 # characters that Python but not the tokenizers' patterns count as white space.
 WHOLE = re.compile(r"<\||[\x1c-\x1f]")
-MAX_KEPT = 400_000
+MAX_KEPT = 1_000_000
 
 
-class Encoder:
+class Encoder(dict):
     """Encodes texts by a ``tokenizers`` file as little-endian unsigned 32-bit ids.
 
-    Both byte-level and word-end BPE split a text at white space before merging, and no token
-    reaches from a word into the space behind it. So a text's ids are those of its pieces, each
-    a word with the white space before it, and a piece is encoded once per worker.
+    Byte-level and word-end BPE split a text before they merge, always between a word and the
+    white space or punctuation behind it. So a text's ids are those of its pieces: a word with
+    the white space before it, or punctuation with what follows it. The encoder is the table of
+    the pieces met so far, and looks up a piece by encoding it when it is new.
     """
 
     def __init__(self, path: str):
@@ -26,25 +27,37 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.kept: dict[str, bytes] = {}
+        self.merge = self.tokenizer.model.tokenize
+        # How " A" reaches the merges: a plain ASCII word only needs its space marked or dropped
+        # and perhaps its letters lower-cased.
+        lower = self.tokenizer.normalizer
+        shown = lower.normalize_str(" A") if lower else " A"
+        (first, _), = self.tokenizer.pre_tokenizer.pre_tokenize_str(shown)
+        self.mark, self.lower = first[:-1], first[-1] == "a"
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+    def _whole(self, text: str) -> bytes:
+        found, = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found.ids, "<u4").tobytes()
+
+    def __missing__(self, piece: str) -> bytes:
+        word = piece[1:] if piece[0] == " " else piece
+        if word.isascii() and word.isalpha():
+            word = word.lower() if self.lower else word
+            merged = self.merge(self.mark + word if piece[0] == " " else word)
+            ids = b"".join([t.id.to_bytes(4, "little") for t in merged])
+        else:
+            ids = self._whole(piece)
+        if len(self) < MAX_KEPT:
+            self[piece] = ids
+        return ids
 
     def encode(self, text: str | None) -> bytes:
         """Ids of one text; no ids for NULL."""
-        text = text or ""
+        if not text:
+            return b""
         if WHOLE.search(text):
-            return self._encode([text])[0]
-        pieces = PIECES.findall(text)
-        new = list(set(pieces) - self.kept.keys())
-        ids = dict(zip(new, self._encode(new))) if new else {}
-        if len(self.kept) < MAX_KEPT:
-            self.kept.update(ids)
-        elif ids:
-            return b"".join([ids.get(x) or self.kept.get(x, b"") for x in pieces])
-        return b"".join(map(self.kept.__getitem__, pieces))
+            return self._whole(text)
+        return b"".join(map(self.__getitem__, PIECES.findall(text)))
 
 
 @lru_cache(maxsize=2)
