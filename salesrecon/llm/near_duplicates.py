@@ -11,6 +11,7 @@ similarity, and pairs near enough are compared exactly by weighted Jaccard simil
 texts, directly or through others, form one class.
 """
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -140,37 +141,39 @@ def weighted_jaccard(a: bytes, a_weights: bytes, b: bytes, b_weights: bytes) ->
     return float(shared / (v.sum(dtype=np.int64) + w.sum(dtype=np.int64) - shared))
 
 
-def nearest_candidates(members: pd.DataFrame, least: float, most: int) -> pd.DataFrame:
-    """Of texts in one bucket: for each that asks, its ``most`` most similar ones by signature,
-    of other classes and with an estimate of at least ``least``; ``more`` tells if there were
-    others."""
-    signed = np.stack([np.frombuffer(s, np.uint32) for s in members["signature"]])
-    rows, classes = members["row"].to_numpy(), members["class"].to_numpy()
-    out = []
-    for i in np.flatnonzero(members["asks"].to_numpy()):
-        near = np.flatnonzero(classes != classes[i])
-        if len(near):
-            alike = (signed[near] == signed[i]).mean(axis=1)
-            near, alike = near[alike >= least], alike[alike >= least]
-            best = np.argsort(-alike, kind="stable")[:most]
-            out += [(min(rows[i], rows[j]), max(rows[i], rows[j]), len(near) > most)
-                    for j in near[best]]
-    return pd.DataFrame(out, columns=["a", "b", "more"]).drop_duplicates(["a", "b"])
-
-
-def _candidates(texts: DataFrame, classes: DataFrame, least: float, most: int,
-                bucket_rows: int, across: bool) -> DataFrame:
-    """Pairs of texts of different classes to compare: ``a, b, more``.
-
-    A bucket of over ``bucket_rows`` texts is dealt into blocks. First texts are compared inside
-    their blocks. ``across`` blocks, the texts outside the bucket's largest class are compared
-    with every block; those inside it are linked already.
+def candidates_of(i: int, band: int, classes: np.ndarray, signed: np.ndarray,
+                  least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The texts of a bucket that text ``i`` has to be compared with, most similar first, and
+    their estimates: those of other classes with an estimate of at least ``least``, if the
+    bucket's band is the first one in which both agree."""
+    same = signed == signed[i]
+    alike = same.mean(axis=1)
+    at = np.flatnonzero((classes != classes[i]) & (alike >= least))
+    at = at[same[at].reshape(-1, BANDS, BAND_ROWS).all(axis=2).argmax(axis=1) == band]
+    return at[np.argsort(-alike[at], kind="stable")], alike
+
+
+def _buckets(texts: DataFrame, classes: DataFrame, askers: DataFrame, bucket_rows: int,
+             across: bool) -> DataFrame:
+    """Texts by the buckets in which an asking text meets one of another class: ``bucket, block,
+    band, row, class, asks, signature``.
+
+    Of buckets that hold the same texts, that of the first band is kept. A bucket of over
+    ``bucket_rows`` texts is dealt into blocks, and texts meet inside them. ``across`` blocks,
+    the texts outside the bucket's largest class meet every block; those inside it are linked
+    already.
     """
-    entries = texts.join(classes, "row").select(
-        "row", "class", F.explode("bands").alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(
-        F.count(F.lit(1)).alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
-    sizes = sizes.where("low != high").select("bucket", F.ceil(F.col("n") / bucket_rows).alias("blocks"))
+    entries = texts.join(classes, "row").join(
+        askers.select("row", F.lit(True).alias("asks")), "row", "left").select(
+        "row", "class", F.coalesce("asks", F.lit(False)).alias("asks"),
+        F.posexplode("bands").alias("band", "bucket"))
+    sizes = entries.groupBy("band", "bucket").agg(
+        F.count(F.lit(1)).alias("n"), F.min("class").alias("low"), F.max("class").alias("high"),
+        F.max("asks").alias("asked"), F.bit_xor(F.xxhash64("row")).alias("h1"),
+        F.bit_xor(F.xxhash64("row", F.lit(1))).alias("h2")).where("low != high and asked")
+    sizes = sizes.groupBy("n", "h1", "h2").agg(
+        F.min(F.struct("band", "bucket")).alias("first")).select(
+        "first.bucket", F.ceil(F.col("n") / bucket_rows).alias("blocks"))
     entries = entries.join(sizes, "bucket")
     own = F.pmod(F.xxhash64("row"), F.col("blocks"))
     if across:
@@ -181,24 +184,69 @@ def _candidates(texts: DataFrame, classes: DataFrame, least: float, most: int,
         every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
         entries = entries.withColumn("block", F.explode(F.when(F.col("asks"), every).otherwise(F.array(own))))
     else:
-        entries = entries.withColumn("asks", F.lit(True)).withColumn("block", own)
-    full = entries.join(texts.select("row", "signature"), "row").select(
-        "bucket", "block", "row", "class", "asks", "signature")
-
-    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None
-        for frame in frames:
-            held = frame if held is None else pd.concat([held, frame])
-            keys = held["bucket"].to_numpy(), held["block"].to_numpy()
-            open_from = int(np.flatnonzero((keys[0] == keys[0][-1]) & (keys[1] == keys[1][-1]))[0])
-            done, held = held.iloc[:open_from], held.iloc[open_from:]
-            yield from (nearest_candidates(g, least, most) for _, g in done.groupby(["bucket", "block"]))
-        if held is not None:
-            yield nearest_candidates(held, least, most)
-
-    grouped = full.repartition("bucket", "block").sortWithinPartitions("bucket", "block")
-    return grouped.mapInPandas(compare, "a long, b long, more boolean").groupBy("a", "b").agg(
-        F.max("more").alias("more"))
+        entries = entries.withColumn("block", own)
+    return entries.join(texts.select("row", "signature"), "row").select(
+        "bucket", "block", "band", "row", "class", "asks", "signature")
+
+
+def _each_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The columns of each bucket's block, from batches sorted by bucket and block."""
+    held = None
+    for batch in itertools.chain(batches, [None]):
+        if batch is not None:
+            new = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+            held = new if held is None else [np.concatenate(x) for x in zip(held, new)]
+        if held is None or not len(held[0]):
+            continue
+        starts = np.flatnonzero((np.diff(held[0]) != 0) | (np.diff(held[1]) != 0)) + 1
+        edges = [0, *starts.tolist(), *([len(held[0])] if batch is None else [])]
+        for a, b in zip(edges[:-1], edges[1:]):
+            if b > a + 1:
+                yield [x[a:b] for x in held]
+        held = [x[edges[-1]:] for x in held]
+
+
+def nearest_candidates(buckets: DataFrame, least: float, most: int) -> DataFrame:
+    """Each asking text's ``most`` nearest candidates in each bucket: ``row, other``, and ``more``
+    if there are others."""
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, band, row, group, asks, signature in _each_bucket(batches):
+            signed = np.frombuffer(b"".join(signature), np.uint32).reshape(-1, REGISTERS)
+            found = []
+            for i in np.flatnonzero(asks):
+                at, _ = candidates_of(i, band[0], group, signed, least)
+                found += [(row[i], row[j], len(at) > most) for j in at[:most]]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["row", "other", "more"])
+
+    return buckets.repartition("bucket", "block").sortWithinPartitions("bucket", "block").mapInArrow(
+        nearest, "row long, other long, more boolean")
+
+
+def links_in_buckets(buckets: DataFrame, docs: DataFrame, least: float, threshold: float) -> DataFrame:
+    """Links (``a, b``) between asking texts and all their candidates, compared exactly where
+    they meet. One link to each class is enough."""
+    rows = buckets.select("row").distinct()
+    sets = text_shingles(docs.join(small_side(rows), "row", "left_semi"))
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, band, row, group, asks, signature, shingles, weights in _each_bucket(batches):
+            signed = np.frombuffer(b"".join(signature), np.uint32).reshape(-1, REGISTERS)
+            found = []
+            for i in np.flatnonzero(asks):
+                linked = set()
+                for j in candidates_of(i, band[0], group, signed, least)[0]:
+                    if group[j] not in linked and weighted_jaccard(
+                            shingles[i], weights[i], shingles[j], weights[j]) >= threshold:
+                        linked.add(group[j])
+                        found.append((row[i], row[j]))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["a", "b"])
+
+    full = buckets.join(sets, "row").select(*buckets.columns, "shingles", "weights")
+    return full.repartition("bucket", "block").sortWithinPartitions("bucket", "block").mapInArrow(
+        link, "a long, b long")
 
 
 def linked_pairs(docs: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
@@ -250,32 +298,39 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8,
     are copies; one stands for them in the comparisons. Texts without words (or NULL) are copies
     of each other. ``class`` is a row of the class, and ``is_first`` marks its smallest row.
 
-    Each text is first compared with its few nearest candidates. Then those with more candidates
-    left in other classes are compared with eight times as many, and so on until none has any
-    left, so that no link is missed that the bands show.
+    Each text is first compared with its few nearest candidates, which joins most classes. Texts
+    with more candidates are then compared with all that are still in other classes, so that no
+    link is missed that the bands show.
     """
     signed = staged(text_signatures(docs), "signatures")
     copies = signed.groupBy("key").agg(F.min("row").alias("text_row"))
     members = staged(signed.select("row", "key").join(copies, "key").select("row", "text_row"), "copies")
-    texts = signed.join(members.where("row = text_row").select("row"), "row", "left_semi")
+    texts = staged(signed.drop("key").join(
+        members.where("row = text_row").select("row"), "row", "left_semi"), "texts")
     classes = texts.select("row", F.col("row").alias("class"))
-    links, most, across = None, 4, False
-    while True:
-        pairs = staged(_candidates(texts, classes, threshold - SLACK, most, bucket_rows, across), "pairs")
-        more = pairs.agg(F.count(F.lit(1)).alias("n"), F.max("more").alias("more")).first()
-        if more["n"]:
-            new = staged(linked_pairs(docs, pairs, threshold), "links")
-            links = new if links is None else links.union(new)
-            joined = connected(links)
-            classes = staged(texts.select("row").join(joined, "row", "left").select(
-                "row", F.coalesce("class", "row").alias("class")), "classes")
-        if more["more"]:
-            most *= 8
-        elif not across and not texts.select(F.explode("bands").alias("bucket")).groupBy(
-                "bucket").count().where(F.col("count") > bucket_rows).isEmpty():
-            across, most = True, 4
-        else:
-            break
+    least, links = threshold - SLACK, None
+
+    def linked(new: DataFrame) -> DataFrame:
+        nonlocal links
+        new = staged(new, "links")
+        if new.isEmpty():
+            return classes
+        links = new if links is None else links.union(new)
+        return staged(texts.select("row").join(connected(links), "row", "left").select(
+            "row", F.coalesce("class", "row").alias("class")), "classes")
+
+    near = staged(nearest_candidates(_buckets(texts, classes, classes, bucket_rows, False), least, 4),
+                  "candidates")
+    pairs = near.select(F.least("row", "other").alias("a"), F.greatest("row", "other").alias("b"))
+    classes = linked(linked_pairs(docs, pairs.distinct(), threshold))
+    askers = near.where("more").select("row").distinct()
+    if not askers.isEmpty():
+        rest = staged(_buckets(texts, classes, askers, bucket_rows, False), "buckets")
+        classes = linked(links_in_buckets(rest, docs, least, threshold))
+    if not texts.select(F.explode("bands").alias("bucket")).groupBy("bucket").count().where(
+            F.col("count") > bucket_rows).isEmpty():
+        rest = staged(_buckets(texts, classes, classes, bucket_rows, True), "buckets-across")
+        classes = linked(links_in_buckets(rest, docs, least, threshold))
     found = members.join(classes.withColumnRenamed("row", "text_row"), "text_row")
     return found.select("row", "class", (F.col("row") == F.col("class")).alias("is_first"))
 
