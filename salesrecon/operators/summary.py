@@ -202,15 +202,14 @@ def company_rollup(fact: DataFrame) -> DataFrame:
     )
 
 
-def approx_invoice_count(fact: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Per month, distinct ``(book, invoice)`` pairs estimated with HyperLogLog++ sketches
+def approx_invoice_count(fact: DataFrame, log_buckets: int = 16) -> DataFrame:
+    """Per month, distinct ``(book, invoice)`` pairs estimated with HyperLogLog sketches
     merged across tasks (no distinct shuffle), and the exact line count.
 
-    ``rsd`` 0.005 keeps the relative error near 0.5% (one standard deviation); small
-    counts are counted almost exactly by the sketch's sparse mode.
+    With 2^16 buckets the relative error is near 0.4% (one standard deviation).
     """
     pair = F.when(F.col("invoice").isNotNull(), F.concat_ws("\u0000", "book", "invoice"))
     return fact.groupBy("month").agg(
-        F.approx_count_distinct(pair, rsd).alias("invoices_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(pair, log_buckets)).alias("invoices_est"),
         F.count(F.lit(1)).alias("lines"),
     )

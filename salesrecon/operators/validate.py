@@ -73,11 +73,11 @@ def export_rows(tab_rows: DataFrame, drop_files: DataFrame) -> DataFrame:
     drops = drop_records(drop_files)
     rule = _drop_rule(F.col("month"), F.col("encoding"), F.col("csv_error"), F.col("n_records"))
     message = (
-        F.when(rule == "name", F.lit(": monthly drops must be named YYYY-MM.csv"))
-        .when(rule == "encoding", F.lit(": unknown text encoding; save it as UTF-8"))
-        .when(rule == "csv", F.concat(F.lit(": not a readable CSV ("), F.col("csv_error"),
+        F.when(rule == "name", F.lit(": rename this file after its month, for example 2024-07.csv, and send it again"))
+        .when(rule == "encoding", F.lit(": the characters in this file cannot be read; export it again as CSV UTF-8"))
+        .when(rule == "csv", F.concat(F.lit(": this file breaks off or is damaged ("), F.col("csv_error"),
                                       F.lit(")")))
-        .when(rule == "empty", F.lit(": the file is empty"))
+        .when(rule == "empty", F.lit(": nothing was exported; run the month's export again"))
     )
     drop_rows = drops.select(
         "book",
@@ -143,16 +143,17 @@ def annotate_rows(rows: DataFrame) -> DataFrame:
     where = _where(F.col("source"), F.col("row_no"))
     message = (
         F.when(rule == "width", F.concat(
-            where, F.lit(": expected 6 columns, got "), F.col("n_cells").cast("string")))
+            where, F.lit(": only "), F.col("n_cells").cast("string"),
+            F.lit(" of the 6 cells are there; fill in the rest of the row")))
         .when(rule == "date", F.concat(
-            where, F.lit(": date '"), F.coalesce(cell(cells, 1), F.lit("")),
-            F.lit("' is not YYYY-MM-DD")))
+            where, F.lit(": write the sale's date as year-month-day; found '"),
+            F.coalesce(cell(cells, 1), F.lit("")), F.lit("'")))
         .when(rule == "qty", F.concat(
-            where, F.lit(": quantity '"), F.coalesce(cell(cells, 5), F.lit("")),
-            F.lit("' is not a whole number")))
+            where, F.lit(": write the quantity in whole pieces; found '"),
+            F.coalesce(cell(cells, 5), F.lit("")), F.lit("'")))
         .when(rule == "period", F.concat(
-            where, F.lit(": "), F.col("sale_date").cast("string"), F.lit(" is outside "),
-            F.coalesce(F.col("month"), F.lit("its month"))))
+            where, F.lit(": "), F.col("sale_date").cast("string"), F.lit(" belongs to another month than "),
+            F.coalesce(F.col("month"), F.lit("this file"))))
     )
     header = F.transform(
         F.slice(cells, 1, len(EXPORT_HEADER)), lambda c: strip_space(F.coalesce(c, F.lit("")))
@@ -190,8 +191,9 @@ def source_status(rows: DataFrame) -> DataFrame:
         F.col("book"),
         F.lit("/"),
         F.col("source"),
-        F.lit(": expected columns " + ", ".join(EXPORT_HEADER) + ", got "),
-        F.coalesce(F.col("got"), F.lit("no header row")),
+        F.lit(": the first row must name the columns " + ", ".join(EXPORT_HEADER)
+              + "; it holds "),
+        F.coalesce(F.col("got"), F.lit("nothing")),
     )
     return status.select(
         *SOURCE_KEY,

@@ -498,6 +498,14 @@ def ordered_output(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_close(spark: SparkSession, folder: str) -> DataFrame:
-    """The month-end run into a new run folder; returns the checks report."""
+    """The month-end run into a new run folder; returns the checks report, also of a run that
+    its data checks keep from being published."""
     return close.monthly_close(spark, tables.read_inputs(spark, folder),
-                               _root(spark, "monthly_close"))
+                               _root(spark, "monthly_close"), require_checks=False)
+
+
+def company_checks_report(spark: SparkSession, folder: str) -> DataFrame:
+    """month, books, n_new, n_match, n_explained, n_unexplained, revenue_gap, repeat_effect,
+    price_effect, unexplained: the checks report over all branches."""
+    pipe = _pipe(spark, folder)
+    return reports.company_checks_report(pipe.statuses, pipe.causes)

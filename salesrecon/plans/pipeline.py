@@ -5,6 +5,7 @@ DataFrame built on first use; nothing runs until a sink or the caller asks for r
 Catalyst plans each requested result as a whole, pruning what it does not need.
 """
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -84,8 +85,8 @@ class SalesPipeline:
         several branches reading it share one computation and prune its columns."""
         if self.staging is None:
             return df
-        # Each staged table is written once; replacing one that readers use is a bug.
-        return write_table(df, f"{self.staging}/{name}", mode="errorifexists")
+        # A folder of its own for each attempt: a failed write doesn't block the next one.
+        return write_table(df, f"{self.staging}/{name}-{uuid.uuid4().hex[:8]}", mode="errorifexists")
 
     @cached_property
     def lines(self) -> DataFrame:

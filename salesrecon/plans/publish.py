@@ -37,6 +37,14 @@ def current_run(spark: SparkSession, root: str) -> str | None:
     return row[0] if row else None
 
 
+def published_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table of the current run of ``root``, as its last successful run stored it."""
+    run = current_run(spark, root)
+    if run is None:
+        raise LookupError(f"nothing has been published under {root}")
+    return spark.read.parquet(f"{run}/{name}")
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` (a folder of a new run) and read it back.

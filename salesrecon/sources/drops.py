@@ -8,6 +8,7 @@ cluster by file, and everything after it is Spark SQL.
 
 import csv
 import io
+import itertools
 import sys
 from collections.abc import Iterator
 
@@ -23,6 +24,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A drop's name names its month.
 DROP_NAME = r"^(\d{4}-\d{2})\.csv$"
 
+# Records that a task hands to Spark at a time.
+CHUNK_RECORDS = 5000
+
 _PARSED_SCHEMA = (
     "path string, encoding string, chars long, csv_error string, n_records int, "
     "record_no int, cells array<string>"
@@ -48,35 +52,37 @@ def decode_drop(data: bytes) -> tuple[str | None, str | None]:
         return None, None
 
 
-def split_records(text: str) -> list[list[str]]:
+def split_records(text: str) -> Iterator[list[str]]:
     """CSV records: comma separated, double-quote quoting, quoted line breaks kept inside a
-    record, LF or CRLF line ends. A blank line is a record with no fields."""
-    return list(csv.reader(io.StringIO(text, newline="")))
+    record, LF or CRLF line ends. A blank line is a record with no fields. A field may be as
+    long as the file; the limit is lifted here because this runs in the worker's process."""
+    csv.field_size_limit(sys.maxsize)
+    return csv.reader(io.StringIO(text, newline=""))
+
+
+def _file_rows(path: str, content: bytes | None) -> Iterator[tuple]:
+    """A file's status row and then its records, in the columns of the parsed schema. The
+    records are read twice, first to count them, so that none has to be kept."""
+    encoding, text = decode_drop(bytes(content) if content is not None else b"")
+    if text is None:
+        yield path, None, None, None, None, None, None
+        return
+    try:
+        n_records = sum(1 for _ in split_records(text))
+    except csv.Error as error:
+        yield path, encoding, len(text), str(error), None, None, None
+        return
+    yield path, encoding, len(text), None, n_records, None, None
+    for number, record in enumerate(split_records(text), start=1):
+        yield path, encoding, len(text), None, n_records, number, record
 
 
 def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for files in batches:
-        out: dict[str, list] = {k: [] for k in ("path", "encoding", "chars", "csv_error",
-                                                 "n_records", "record_no", "cells")}
-
-        def emit(path, encoding, chars, error, n, record_no, cells):
-            for key, value in zip(out, (path, encoding, chars, error, n, record_no, cells)):
-                out[key].append(value)
-
-        for path, content in zip(files["path"], files["content"]):
-            encoding, text = decode_drop(bytes(content) if content is not None else b"")
-            if text is None:
-                emit(path, None, None, None, None, None, None)
-                continue
-            try:
-                records = split_records(text)
-            except csv.Error as error:
-                emit(path, encoding, len(text), str(error), None, None, None)
-                continue
-            emit(path, encoding, len(text), None, len(records), None, None)
-            for number, record in enumerate(records, start=1):
-                emit(path, encoding, len(text), None, len(records), number, record)
-        yield pd.DataFrame(out)
+    names = [column.split()[0] for column in _PARSED_SCHEMA.split(", ")]
+    rows = (row for files in batches for path, content in zip(files["path"], files["content"])
+            for row in _file_rows(path, content))
+    while chunk := list(itertools.islice(rows, CHUNK_RECORDS)):
+        yield pd.DataFrame(chunk, columns=names)
 
 
 def _book(path: Column) -> Column:

@@ -1,184 +1,136 @@
-"""Messy exports: each problem is found, named, and keeps its row number.
+"""What branches get wrong in their exports, one case for each rule.
 
-The CSV contents below are made up for these tests.
+All exports here are made up for these tests. Each case spoils one thing in an export that is
+otherwise fine, and says which rule must catch it and in which row.
 """
 
 import pytest
 from pyspark.sql import functions as F
 
 from salesrecon.functions import iso_date, strip_space, whole_number
-from salesrecon.operators import validate
 from salesrecon.operators.validate import Validation, first_reject, reject_summary
 from salesrecon.sources.drops import csv_drop_scan, drop_encodings
 from tests.conftest import day, drop, make_inputs, row
 
-HEADER = "Date,Invoice #,Customer,Product Code,Qty,Rep Code"
-TAB_HEADER = ["Date", "Invoice #", "Customer", "Product Code", "Qty", "Rep Code"]
+COLUMNS = "Date,Invoice #,Customer,Product Code,Qty,Rep Code"
+ORDERS = ["2023-11-04,K-310,Müller & Søn,CK-7,12,R20", "2023-11-19,K-311,,CK-7,-3,",
+          "2023-11-30,K-312,Zum Anker,ck-8,1,R21"]
 
 
-def csv(*lines, end="\n", encoding="utf-8"):
-    return (end.join([HEADER, *lines]) + end).encode(encoding)
+def export(*rows, header=COLUMNS, line_end="\n"):
+    return line_end.join([header, *rows, ""])
 
 
-MASTER = [
-    row("Products", 1, "Code", "Name", "Category", "Unit Price", "Effective From"),
-    row("Products", 2, "BR-01", "Loaf", "Bread", 4.0, day("2023-01-01")),
-    row("Products", 3, "BR-02", "Bun", "Bread", "tbc", day("2023-01-01")),
-    row("Reps", 1, "Rep Code", "Name", "Region"),
-    row("Reps", 2, "R01", "Ann", "North"),
-]
+def validated(spark, drops=(), tabs=(), master=()):
+    inputs = make_inputs(spark, list(tabs), list(master), list(drops))
+    return Validation(inputs.tab_rows, inputs.drop_files, inputs.master_rows)
+
+
+# name: (file name, its bytes, rule that refuses something, row it names)
+FAULTS = {
+    "copy of a download": ("2023-11 (2).csv", export(*ORDERS).encode(), "name", None),
+    "month in words": ("nov2023.csv", export(*ORDERS).encode(), "name", None),
+    "no bytes": ("2023-11.csv", b"", "empty", None),
+    "only a byte-order mark": ("2023-11.csv", b"\xef\xbb\xbf", "empty", None),
+    "bytes of no known encoding": ("2023-11.csv", export(*ORDERS).encode() + b"\x9d\xff", "encoding", None),
+    "columns swapped": ("2023-11.csv", export(*ORDERS, header="Invoice #," + COLUMNS[:4]).encode(), "header", None),
+    "row cut to four cells": ("2023-11.csv", export(*ORDERS, "2023-11-30,K-313,Anker,CK-7").encode(), "width", 5),
+    "day first": ("2023-11.csv", export("19.11.2023,K-1,Anker,CK-7,1,R20", *ORDERS).encode(), "date", 2),
+    "half a cake": ("2023-11.csv", export(*ORDERS[:1], "2023-11-05,K-2,Anker,CK-7,0.5,R20").encode(), "qty", 3),
+    "late line": ("2023-11.csv", export(*ORDERS, "", "2023-10-31,K-3,Anker,CK-7,1,R20").encode(), "period", 6),
+}
 
 
 @pytest.fixture(scope="module")
-def checked(spark):
-    book = "incoming/BK-000001/"
-    drops = [
-        drop(book + "2024-07.csv", b""),
-        drop("incoming/BK-000002/2024-07.csv", csv("2024-07-02,INV-1,Cafe,BR-01")),
-        drop("incoming/BK-000003/2024-07.csv", csv("2024-07-02,INV-1,Cafe,BR-01,lots,R01")),
-        drop("incoming/BK-000004/2024-07.csv", csv("2024-07-02,INV-1,Cafe,BR-01,2.5,R01")),
-        drop("incoming/BK-000005/2024-07.csv", csv("07/02/2024,INV-1,Cafe,BR-01,2,R01")),
-        drop("incoming/BK-000006/2024-07.csv", csv("2024-06-30,INV-1,Cafe,BR-01,2,R01")),
-        drop("incoming/BK-000007/2024-07.csv", b"Date,Invoice,Amount\n2024-07-02,INV-1,3\n"),
-        drop("incoming/BK-000008/2024-07.csv",
-             csv("2024-07-02,INV-1,Café Crème,BR-01,2.0,R01", end="\r\n", encoding="cp1252")),
-        drop("incoming/BK-000009/july.csv", csv("2024-07-02,INV-1,Cafe,BR-01,2,R01")),
-        drop("incoming/BK-000010/2024-07.csv", b"\x81\x82" + csv("x")),
-        drop("incoming/BK-000011/2024-07.csv", "﻿".encode() + csv(
-            "",
-            '2024-07-02,INV-1,"Cafe, Quay St",BR-01,2,R01,"a note\nover two lines"',
-            "2024-07-03,INV-2,Cafe,BR-01,2.5,R01")),
-        drop("incoming/BK-000012/2024-07.csv", "﻿".encode()),
-        drop("incoming/BK-000013/readme.txt", b"not an export"),
-        drop("incoming/BK-000001/2024-06.csv", csv("2024-06-03,INV-9,Cafe,BR-01,1,R01")),
-    ]
-    tabs = [
-        row("Raw - 2024-06", 1, *TAB_HEADER),
-        row("Raw - 2024-06", 2, day("2024-06-01"), "INV-8", "Deli", "BR-01", 3, "R01"),
-        row("Raw - 2024-06", 2, day("2024-06-01"), "INV-8", "Deli", "BR-01", 3, "R01"),
-        row("Raw - 2024-05", 1, *TAB_HEADER),
-        row("Raw - 2024-05", 3, day("2024-05-01"), "INV-7", " Deli\t", "BR-01", "7.0", "R01"),
-        row("Raw - 2024-05", 4, day("2024-05-01"), "INV-7", "Deli", "BR-01"),
-        row("Raw - 2024-05", 5, None, None, None, None, None, None, "#N/A"),
-        row("Notes", 1, "free text"),
-    ]
-    inputs = make_inputs(spark, tabs, MASTER, drops)
-    v = Validation(inputs.tab_rows, inputs.drop_files, inputs.master_rows)
-    return v, inputs
-
-
-def rejects_of(v):
-    return {(r.book, r.source, r.source_row): r for r in v.rejects().collect()}
-
-
-def test_each_bad_file_and_row_is_named(checked):
-    v, _ = checked
-    rejects = rejects_of(v)
-    expect = {
-        ("BK-000001", "2024-07.csv", None): ("empty", "empty"),
-        ("BK-000002", "2024-07.csv", 2): ("width", "expected 6 columns"),
-        ("BK-000003", "2024-07.csv", 2): ("qty", "row 2"),
-        ("BK-000004", "2024-07.csv", 2): ("qty", "not a whole number"),
-        ("BK-000005", "2024-07.csv", 2): ("date", "not YYYY-MM-DD"),
-        ("BK-000006", "2024-07.csv", 2): ("period", "outside 2024-07"),
-        ("BK-000007", "2024-07.csv", None): ("header", "expected columns"),
-        ("BK-000009", "july.csv", None): ("name", "YYYY-MM.csv"),
-        ("BK-000010", "2024-07.csv", None): ("encoding", "encoding"),
-        ("BK-000011", "2024-07.csv", 4): ("qty", "row 4"),
-        ("BK-000012", "2024-07.csv", None): ("empty", "empty"),
-        ("BK-000001", "Raw - 2024-05", 4): ("width", "expected 6 columns"),
-        (None, "Products", 3): ("price", "Products row 3"),
-    }
-    for key, (rule, fragment) in expect.items():
-        assert key in rejects, key
-        assert rejects[key].rule == rule, (key, rejects[key])
-        assert fragment in rejects[key].message, (key, rejects[key].message)
-    overlap = {k for k, r in rejects.items() if r.rule == "overlap"}
-    assert overlap == {("BK-000001", "Raw - 2024-06", None), ("BK-000001", "2024-06.csv", None)}
-    assert "2024-06" in rejects[("BK-000001", "2024-06.csv", None)].message
-    assert len(rejects) == len(expect) + 2
-
-
-def test_accepted_lines(checked):
-    v, _ = checked
-    lines = {(r.book, r.source, r.source_row): r for r in v.accepted_lines().collect()}
-    cafe = lines[("BK-000008", "2024-07.csv", 2)]
-    assert (cafe.customer, cafe.qty) == ("Café Crème", 2)
-    quoted = lines[("BK-000011", "2024-07.csv", 3)]
-    assert quoted.customer == "Cafe, Quay St"
-    tab = lines[("BK-000001", "Raw - 2024-05", 3)]
-    assert (tab.customer, tab.qty) == ("Deli", 7)
-    assert set(lines) == {("BK-000008", "2024-07.csv", 2), ("BK-000011", "2024-07.csv", 3),
-                          ("BK-000001", "Raw - 2024-05", 3)}
-
-
-def test_blank_rows_keep_later_row_numbers(checked):
-    v, _ = checked
-    kept = {(r.book, r.source, r.source_row) for r in validate.blank_row_filter(v.rows).collect()}
-    assert ("BK-000011", "2024-07.csv", 2) not in kept
-    assert ("BK-000011", "2024-07.csv", 3) in kept
-    assert ("BK-000001", "Raw - 2024-05", 5) not in kept
-
-
-def test_overlap_lists_both_sources(checked):
-    v, _ = checked
-    (o,) = v.overlaps.collect()
-    assert (o.book, o.month, o.n_sources, o.sources) == (
-        "BK-000001", "2024-06", 2, ["2024-06.csv", "Raw - 2024-06"])
-
-
-def test_strict_mode_names_first_problem(checked):
-    v, _ = checked
-    (first,) = first_reject(v.rejects()).collect()
-    assert (first.book, first.source, first.rule) == (None, "Products", "price")
-
-
-def test_reject_summary_counts(checked):
-    v, _ = checked
-    summary = {(r.book, r.rule): r for r in reject_summary(v.rejects()).collect()}
-    assert summary[("BK-000001", "overlap")].rejects == 2
-    assert summary[("BK-000001", "overlap")].first_source == "2024-06.csv"
-
-
-def test_encodings(checked):
-    _, inputs = checked
-    enc = {r.path.split("/")[1]: r for r in drop_encodings(inputs.drop_files).collect()
-           if r.path.endswith("2024-07.csv")}
-    assert enc["BK-000008"].encoding == "cp1252"
-    assert enc["BK-000010"].encoding is None and not enc["BK-000010"].ok
-    assert enc["BK-000001"].encoding == "utf-8" and enc["BK-000001"].chars == 0
-    assert enc["BK-000012"].chars == 0
-    paths = {r.path for r in drop_encodings(inputs.drop_files).collect()}
-    assert "incoming/BK-000013/readme.txt" not in paths
-
-
-def test_csv_records_count_quoted_breaks_once(checked):
-    _, inputs = checked
-    records = csv_drop_scan(inputs.drop_files).where(F.col("book") == "BK-000011").collect()
-    by_no = {r.record_no: r.cells for r in records}
-    assert by_no[2] == []
-    assert by_no[3][6] == "a note\nover two lines"
-    assert max(by_no) == 4
-
-
-@pytest.mark.parametrize(
-    "text, expected",
-    [("2", 2), ("2.0", 2), ("-3", -3), ("0", 0), ("1e2", 100), (" 7 ", 7), ("2.5", None),
-     ("lots", None), ("nan", None), ("2d", None), ("1_000", None), ("3000000000", None),
-     ("", None), (None, None)],
-)
-def test_whole_quantities(spark, text, expected):
-    df = spark.createDataFrame([(text,)], "t string")
-    assert df.select(whole_number(strip_space(F.col("t")))).first()[0] == expected
-
-
-@pytest.mark.parametrize(
-    "text, expected",
-    [("2024-07-02", "2024-07-02"), ("2024-07-02 09:30", "2024-07-02"),
-     ("2024-07-02 00:00:00", "2024-07-02"), ("20240702", "2024-07-02"), ("2024-7-2", None),
-     ("2024-02-30", None), ("07/02/2024", None), ("2024-W27-2", None), ("", None)],
-)
-def test_iso_dates(spark, text, expected):
-    df = spark.createDataFrame([(text,)], "t string")
-    got = df.select(iso_date(strip_space(F.col("t"))).cast("string")).first()[0]
-    assert got == expected
+def faults(spark):
+    files = [drop(f"incoming/BK-{k:06}/{name}", content)
+             for k, (name, content, _, _) in enumerate(FAULTS.values())]
+    found = {}
+    for r in validated(spark, files).rejects().collect():
+        found.setdefault(r.book, []).append(r)
+    return found
+
+
+@pytest.mark.parametrize("case", FAULTS)
+def test_a_fault_is_refused_once_and_located(faults, case):
+    name, _, rule, line = FAULTS[case]
+    (reject,) = faults[f"BK-{list(FAULTS).index(case):06}"]
+    assert (reject.source, reject.rule, reject.source_row) == (name, rule, line)
+    assert reject.message.startswith(f"{reject.book}/{name}")
+
+
+@pytest.mark.parametrize("encode", [
+    lambda t: t.encode(), lambda t: b"\xef\xbb\xbf" + t.encode(), lambda t: t.encode("cp1252"),
+    lambda t: t.replace("\n", "\r\n").encode()], ids=["utf-8", "marked", "cp1252", "crlf"])
+def test_good_exports_load_however_saved(spark, encode):
+    v = validated(spark, [drop("incoming/BK-000001/2023-11.csv", encode(export(*ORDERS)))])
+    lines = sorted((r.source_row, r.customer, r.product_code, r.qty, r.rep_code)
+                   for r in v.accepted_lines().collect())
+    assert lines == [(2, "Müller & Søn", "CK-7", 12, "R20"), (3, None, "CK-7", -3, None),
+                     (4, "Zum Anker", "ck-8", 1, "R21")]
+    assert v.rejects().isEmpty()
+
+
+def test_a_note_of_a_megabyte_loses_nothing(spark):
+    note = "ring twice\n" * 100_000
+    content = export(f'{ORDERS[0]},"{note}"', *ORDERS[1:], header=COLUMNS + ",Notes").encode()
+    file = drop("incoming/BK-000001/2023-11.csv", content)
+    v = validated(spark, [file])
+    assert sorted(r.source_row for r in v.accepted_lines().collect()) == [2, 3, 4]
+    records = csv_drop_scan(make_inputs(spark, [], [], [file]).drop_files)
+    assert records.where("record_no = 2").select(F.length(F.get("cells", F.lit(6)))).first()[0] == len(note)
+
+
+def test_many_records_are_numbered_through(spark):
+    rows = [ORDERS[0]] * 12_000
+    file = drop("incoming/BK-000001/2023-11.csv", export(*rows).encode())
+    got = csv_drop_scan(make_inputs(spark, [], [], [file]).drop_files).agg(
+        F.count("*"), F.count_distinct("record_no"), F.max("record_no")).first()
+    assert tuple(got) == (12_001,) * 3
+
+
+def test_only_exports_are_read_for_their_encoding(spark):
+    files = make_inputs(spark, [], [], [
+        drop("incoming/BK-000001/readme.txt", b"hello"),
+        drop("incoming/BK-000001/2023-11.csv", "é".encode("cp1252")),
+        drop("incoming/BK-000001/2023-12.csv", b"\x8d")]).drop_files
+    got = sorted((r.path[-11:], r.encoding, r.ok) for r in drop_encodings(files).collect())
+    assert got == [("2023-11.csv", "cp1252", True), ("2023-12.csv", None, False)]
+
+
+def test_a_month_sent_twice_is_refused_whole(spark):
+    head = COLUMNS.split(",")
+    tab = [row("Raw - 2023-11", 1, *head),
+           row("Raw - 2023-11", 7, day("2023-11-02"), "K-1", "\tAnker ", "CK-7", "4.0", "R20"),
+           row("Raw - 2023-09", 1, *head),
+           row("Raw - 2023-09", 2, None, "", None, None, None, None),
+           row("Raw - 2023-09", 9, day("2023-09-02"), "K-0", "\tAnker ", "CK-7", "4.0", "R20")]
+    price = row("Products", 4, "CK-7", "Cake", "Cakes", "ask", day("2023-01-01"))
+    v = validated(spark, [drop("incoming/BK-000001/2023-11.csv", export(*ORDERS).encode())], tab,
+                  [row("Products", 1, "Code", "Name", "Category", "Unit Price", "Effective From"), price])
+    (line,) = v.accepted_lines().collect()
+    assert (line.source, line.source_row, line.customer, line.qty) == ("Raw - 2023-09", 9, "Anker", 4)
+    (both,) = v.overlaps.collect()
+    assert (both.month, both.sources) == ("2023-11", ["2023-11.csv", "Raw - 2023-11"])
+    counts = {(r.book, r.rule): r.rejects for r in reject_summary(v.rejects()).collect()}
+    assert counts == {("BK-000001", "overlap"): 2, (None, "price"): 1}
+    assert first_reject(v.rejects()).first().source == "Products"
+
+
+NUMBERS = {
+    "12": 12, "12.000": 12, "-0": 0, "+4": 4, "3e2": 300, "2500e-2": 25, ".0": 0, "5.": 5, "0e-9": 0,
+    "2.00000000000000000001": None, "1e-400": None, "25e-1": None, "1e400": None, "2147483648": None,
+    "-2147483648": -2147483648, ".": None, "e5": None, "dozen": None, "1,5": None, "0x1f": None, "": None,
+}
+DAYS = {
+    "2023-11-04": "2023-11-04", "2023-11-04 18:05:00": "2023-11-04", "20231104": "2023-11-04",
+    "2023-02-29": None, "04/11/2023": None, "2023-11": None, "yesterday": None, "": None,
+}
+
+
+@pytest.mark.parametrize("read, cases", [
+    (whole_number, NUMBERS), (lambda c: iso_date(c).cast("string"), DAYS)], ids=["quantities", "dates"])
+def test_cells_are_read_strictly(spark, read, cases):
+    table = spark.createDataFrame([(t,) for t in [*cases, None]], "t string")
+    got = {r.t: r.v for r in table.select("t", read(strip_space(F.col("t"))).alias("v")).collect()}
+    assert got == {**cases, None: None}

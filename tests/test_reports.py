@@ -11,9 +11,9 @@ from tests.conftest import make_inputs, row
 
 
 def test_text_starting_with_equals_stays_text(spark):
-    # The top-rep cell is a made-up formula, typed where a name should be.
+    # Made up for this test: someone typed a sum where the rep's name belongs.
     df = spark.createDataFrame(
-        [("BK-1", "2024-03", '=HYPERLINK("http://x")', 1), ("BK-1", "2024-04", "Ann", 2)],
+        [("BK-1", "2024-03", '=C4+C5', 1), ("BK-1", "2024-04", "Ann", 2)],
         "book string, month string, top_rep string, n int",
     )
     out = new_run(f"{shared_folder(spark)}/tests/reports")
@@ -23,7 +23,7 @@ def test_text_starting_with_equals_stays_text(spark):
         with open(part, newline="") as handle:
             lines += list(csv.reader(handle))
     body = [r for r in lines if r[0] != "book"]
-    assert body == [["BK-1", "2024-03", "'=HYPERLINK(\"http://x\")", "1"],
+    assert body == [["BK-1", "2024-03", "'=C4+C5", "1"],
                     ["BK-1", "2024-04", "Ann", "2"]]
 
 
