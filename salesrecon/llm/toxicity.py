@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesrecon.llm.shared import plain_words
+from salesrecon.llm.shared import plain_words, staged
 
 BEGINNINGS = (4, 5, 6)
 MAX_FEATURES = 1000
@@ -82,26 +82,28 @@ def train_grades(docs: DataFrame, labels: DataFrame, grade: str = "toxic",
     chosen = labels.where(F.col("doc_id").isNotNull() & F.col(grade).isNotNull()).select(
         F.col("doc_id").alias("labelled"), F.col(grade).cast("int").alias("grade")
     ).orderBy(F.xxhash64("labelled"), "labelled").limit(max_rows)
-    rows = docs.select("doc_id", "text").join(
+    rows = staged(docs.select("doc_id", "text").join(
         F.broadcast(chosen), F.col("doc_id") == F.col("labelled")
-    ).select("grade", text_features(F.col("text")).alias("features")).toPandas()
-    grades = rows["grade"].to_numpy(np.int64)
-    sizes = rows["features"].str.len().to_numpy(np.int64)
-    doc = np.repeat(np.arange(len(rows)), sizes)
-    every = np.concatenate([np.empty(0, np.int64), *rows["features"]])
-    hashes, feature, seen = np.unique(every, return_inverse=True, return_counts=True)
-    spread = grades.std() if len(grades) else 0
-    if not spread or not len(hashes):
+    ).select("grade", text_features(F.col("text")).alias("features")), "labelled")
+    mean, spread = rows.agg(F.avg("grade"), F.stddev_pop("grade")).first()
+    if not spread:
         return GradeModel(np.empty(0, np.int64), np.empty(0), np.array([20.0]))
-    total = np.bincount(feature, grades[doc] - grades.mean(), len(hashes))
-    telling = np.where(seen >= 3, np.abs(total) / (spread * np.sqrt(seen)), 0)
-    best = np.sort(np.argsort(-telling, kind="stable")[:MAX_FEATURES])
-    best = best[telling[best] >= 4]
-    place = np.full(len(hashes), -1)
-    place[best] = np.arange(len(best))
-    kept = place[feature] >= 0
-    weights, thresholds = fit_ordinal(doc[kept], place[feature][kept], len(best), grades)
-    return GradeModel(hashes[best], weights, thresholds)
+    # How far the grades of the texts with a feature are from the mean, in standard errors.
+    telling = F.abs(F.sum(F.col("grade") - mean)) / (spread * F.sqrt(F.count(F.lit(1))))
+    best = rows.select("grade", F.explode("features").alias("feature")).groupBy("feature").agg(
+        telling.alias("telling"), F.count(F.lit(1)).alias("seen")).where(
+        "telling >= 4 and seen >= 3").orderBy(F.desc("telling"), "feature").limit(MAX_FEATURES)
+    hashes = np.sort(np.array([r["feature"] for r in best.collect()], np.int64))
+    held = rows.select("grade", F.array_intersect("features", literal(hashes, "bigint")).alias("held")).toPandas()
+    doc = np.repeat(np.arange(len(held)), held["held"].str.len())
+    feature = np.searchsorted(hashes, np.concatenate([np.empty(0, np.int64), *held["held"]]))
+    weights, thresholds = fit_ordinal(doc, feature, len(hashes), held["grade"].to_numpy(np.int64))
+    return GradeModel(hashes, weights, thresholds)
+
+
+def literal(values: np.ndarray, kind: str) -> Column:
+    """An array column that holds the same numbers in every row."""
+    return F.expr(f"from_json('{values.tolist()}', 'array<{kind}>')")
 
 
 def severity(text: Column, model: GradeModel) -> Column:
@@ -111,8 +113,7 @@ def severity(text: Column, model: GradeModel) -> Column:
     """
     score = F.lit(0.0)
     if len(model.features):
-        known = F.expr(f"from_json('{model.features.tolist()}', 'array<bigint>')")
-        weights = F.expr(f"from_json('{model.weights.tolist()}', 'array<double>')")
+        known, weights = literal(model.features, "bigint"), literal(model.weights, "double")
         score = F.aggregate(
             F.array_intersect(text_features(text), known), score,
             lambda s, h: s + F.get(weights, (F.array_position(known, h) - 1).cast("int")))
