@@ -73,8 +73,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, radius: in
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` marks the rows to search for.
     Rows with a NULL id, and vectors that are NULL, zero, or hold a NULL or non-finite component
-    take no part, nor do those of another length than the shortest sampled one's majority.
-    Repeated rows are neighbours of each other's queries only under another ``vec_id``.
+    take no part, nor do those of another length than most vectors have. A row is no neighbour of
+    a query with the same ``vec_id``. Other columns are ignored.
 
     The rotation is learned from at most ``sample_rows`` vectors; every vector is indexed. The
     vectors are dealt into blocks by a hash, each with its index, and batches of queries visit

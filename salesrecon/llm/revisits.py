@@ -9,6 +9,8 @@ update the stored ones, except those that describe the body or the connection.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesrecon.llm.shared import staged
+
 #: Headers of a 304 answer that don't replace stored ones (RFC 9110 and 9111): they describe the
 #: stored body or a single connection.
 KEPT_HEADERS = (
@@ -67,10 +69,10 @@ def resolve_revisits(captures: DataFrame, slice_seconds: int = 7 * 86400) -> Dat
     An address's captures are searched in slices of time. What a slice needs from earlier ones is
     their last response alone, so an address with very many captures isn't one task's work.
     """
-    rows = captures.where(F.col("status").isin(200, 304)).select(
+    rows = staged(captures.where(F.col("status").isin(200, 304)).select(
         "capture_id", canonical_url(F.col("url")).alias("url_key"), "fetched_at", "status",
         _lower_names(F.col("headers")).alias("headers"),
-        F.floor(F.unix_timestamp("fetched_at") / slice_seconds).alias("slice"))
+        F.floor(F.unix_timestamp("fetched_at") / slice_seconds).alias("slice")), "captures")
     response = F.when(F.col("status") == 200, F.struct("fetched_at", "capture_id", "headers"))
     placed = rows.where(F.col("url_key").isNotNull() & F.col("fetched_at").isNotNull())
     within = Window.partitionBy("url_key", "slice").orderBy("fetched_at", "status", "capture_id")
