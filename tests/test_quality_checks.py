@@ -52,7 +52,7 @@ def test_children_without_parents(spark):
 
 def test_unaccepted_regions(spark):
     got = quality.unaccepted_values(reps(spark), "region", quality.ACCEPTED_REGIONS)
-    assert rows(got) == [("R1", "East"), (None, "north ")] or rows(got) == [(None, "north "), ("R1", "East")]
+    assert rows(got) == [("R1", "East"), (None, "north ")]
 
 
 def test_lines_that_are_neither_kept_nor_repeats(spark):
