@@ -14,7 +14,7 @@ from salesrecon.llm.near_duplicates import (
 from salesrecon.llm.neighbours import nearest_vectors
 from tests.llm.conftest import DOCS
 
-GAP = re.compile("[\x00-\x2f\x3a-\x60\x7b-\xbf -⁯　-〿]+")
+GAP = re.compile(r"[\x00-\x2f\x3a-\x60\x7b-\xbf\u2000-\u206f\u3000-\u303f]+")
 
 
 def words(text):
