@@ -28,23 +28,31 @@ class Encoder(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.merge = self.tokenizer.model.tokenize
-        # How " A" reaches the merges: a plain ASCII word only needs its space marked or dropped
-        # and perhaps its letters lower-cased.
+        # How letters reach the merges: the mark of a space before them, and each Latin letter
+        # as the tokenizer spells it, lower-cased where it does so.
+        self.mark = self._spelled(" A")[:-1]
+        letters = [c for c in map(chr, range(256)) if c.isalpha()]
+        self.spelling = {ord(c): self._spelled(" " + c).removeprefix(self.mark) for c in letters}
+
+    def _spelled(self, text: str) -> str:
         lower = self.tokenizer.normalizer
-        shown = lower.normalize_str(" A") if lower else " A"
-        (first, _), = self.tokenizer.pre_tokenizer.pre_tokenize_str(shown)
-        self.mark, self.lower = first[:-1], first[-1] == "a"
+        (first, _), = self.tokenizer.pre_tokenizer.pre_tokenize_str(
+            lower.normalize_str(text) if lower else text)
+        return first
 
     def _whole(self, text: str) -> bytes:
         found, = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(found.ids, "<u4").tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        word = piece[1:] if piece[0] == " " else piece
-        if word.isascii() and word.isalpha():
-            word = word.lower() if self.lower else word
-            merged = self.merge(self.mark + word if piece[0] == " " else word)
-            ids = b"".join([t.id.to_bytes(4, "little") for t in merged])
+        word = piece[1:] if piece[0] in " \n" else piece
+        if word.isalpha() and max(word) <= "\xff":
+            if piece[0] == "\n":  # a line break is never merged with the word behind it
+                ids = self["\n"] + self[word]
+            else:
+                word = word.translate(self.spelling)
+                merged = self.merge(self.mark + word if piece[0] == " " else word)
+                ids = b"".join([t.id.to_bytes(4, "little") for t in merged])
         else:
             ids = self._whole(piece)
         if len(self) < MAX_KEPT:
