@@ -156,6 +156,31 @@ def drop_encodings(drop_files: DataFrame) -> DataFrame:
     )
 
 
+def latest_files(drop_files: DataFrame, resent: DataFrame | None = None) -> DataFrame:
+    """Of all files with one path, the one modified last; on a tie, the one in ``resent``.
+
+    Only paths, times and hashes are shuffled to find it. Equal copies may all stay: validation
+    reads their rows once.
+    """
+    files = drop_files.withColumn("resent", F.lit(False))
+    if resent is not None:
+        files = files.unionByName(resent.withColumn("resent", F.lit(True)))
+    files = files.withColumn("copy", F.struct("modified_at", "resent", F.xxhash64("content").alias("hash")))
+    last = files.groupBy("path").agg(F.max("copy").alias("last"))
+    return files.join(last, "path").where(F.col("copy").eqNullSafe(F.col("last"))).select(
+        *drop_files.columns)
+
+
+def drop_sources(drop_files: DataFrame) -> DataFrame:
+    """``book, source, month, modified_at`` of every ``.csv`` drop; ``month`` is NULL unless the
+    name is ``yyyy-MM.csv``."""
+    name = _file(F.col("path"))
+    return _csv_only(drop_files).select(
+        _book(F.col("path")).alias("book"), name.alias("source"),
+        F.when(name.rlike(DROP_NAME), F.regexp_extract(name, DROP_NAME, 1)).alias("month"),
+        "modified_at").distinct()
+
+
 def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Export files under ``folder`` (for example ``.../incoming``) as drop rows.
 

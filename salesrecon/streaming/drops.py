@@ -4,33 +4,29 @@ Files land in a folder, as exports (``binaryFile``) or as drop rows in Parquet,
 file stream source hands them over in arrival order, a few per micro-batch, remembering in
 its checkpoint which files it has committed. Each micro-batch runs ``DropStream.process``:
 
-1. validate the batch's files and write their candidate lines (lines passing the file and
-   row rules) and rejects under ``batch=<id>``;
-2. recompute the repeat flags of every branch month the batch touched, from all candidate
-   lines stored for those months, and store them as that batch's version of those months;
-3. recompute the monthly summary of every book the batch touched, from the book's workbook
-   lines and all its stored drop lines, and store it as that batch's version of the book.
-
-Writes replace the batch's own folder, so a batch replayed after a restart leaves exactly
-what one run leaves. Readers take, per branch month or book, the version of the latest
-batch, and apply the overlap rule across all stored sources, so results do not depend on
-arrival order or batch boundaries. Each batch touches only the groups its files belong to;
-the branch months and books of a micro-batch are bounded by its file count and are the only
-values brought to the driver, to prune the stored tables.
+1. validate the batch's files; store their candidate lines (lines passing the file and row
+   rules), their rejects and, last, the files themselves under ``batch=<id>``;
+2. recompute the repeat flags of every branch month that a file of the batch is for;
+3. recompute the monthly summary of every book that a file of the batch is from.
+
+Of all copies of a file, the one modified last counts, and nothing of the others: neither
+lines nor rejects. Readers take, per branch month or book, what its latest batch stored, and
+apply the overlap rule across all sources. So results depend neither on arrival order nor on
+batch boundaries. Writes replace the batch's own folder, so a batch replayed after a restart
+leaves exactly what one run leaves.
 """
 
-from collections.abc import Iterable
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesrecon.operators import dedupe
 from salesrecon.operators.summary import SUMMARY_COLUMNS
-from salesrecon.operators.validate import LINE_COLUMNS, Validation
+from salesrecon.operators.validate import LINE_COLUMNS, REJECT_COLUMNS, Validation
 from salesrecon.plans.pipeline import SalesPipeline
 from salesrecon.plans.publish import write_table
+from salesrecon.sources.drops import drop_sources, latest_files
 from salesrecon.sources.tables import Inputs
 
 DROP_SCHEMA = "path string, modified_at timestamp, length long, content binary"
@@ -39,6 +35,14 @@ CELL_SCHEMA = (
     "saved_at timestamp"
 )
 
+# Stored lines are dealt into this many folders a batch, by a hash of the book.
+BUCKETS = 64
+LINES = Validation.line_schema() + ", batch int, bucket int"
+FILES = "book string, source string, month string, modified_at timestamp, batch int"
+REJECTS = "book string, source string, source_row int, rule string, message string, batch int"
+FLAGS = ("book string, month string, source string, source_row int, line_key string, "
+         "is_repeat_paste boolean, batch int")
+
 
 def read_drop_stream(spark: SparkSession, landing: str, fmt: str = "parquet",
                      max_files_per_trigger: int = 1) -> DataFrame:
@@ -62,11 +66,8 @@ def read_drop_stream(spark: SparkSession, landing: str, fmt: str = "parquet",
     return reader.schema(DROP_SCHEMA).parquet(landing)
 
 
-def _latest(df: DataFrame, keys: Iterable[str]) -> DataFrame:
-    """Rows of the latest batch that wrote each group of ``keys``."""
-    keys = list(keys)
-    latest = df.groupBy(*keys).agg(F.max("batch").alias("batch"))
-    return df.join(latest, [*keys, "batch"])
+def _bucket(book: Column) -> Column:
+    return F.pmod(F.xxhash64(book), F.lit(BUCKETS)).cast("int")
 
 
 def _single_source(lines: DataFrame) -> DataFrame:
@@ -87,31 +88,27 @@ class DropStream:
                  master_rows: DataFrame | None = None):
         self.spark = spark
         self.out = out.rstrip("/")
-        self.tab_rows = tab_rows if tab_rows is not None else spark.createDataFrame(
-            [], CELL_SCHEMA)
-        self.master_rows = master_rows if master_rows is not None else spark.createDataFrame(
-            [], CELL_SCHEMA)
         self.with_summary = tab_rows is not None and master_rows is not None
+        none = spark.createDataFrame([], CELL_SCHEMA)
+        self.tab_rows = none if tab_rows is None else tab_rows
+        self.master_rows = none if master_rows is None else master_rows
 
     # storage layout
     def _path(self, table: str, batch: int | None = None) -> str:
         return f"{self.out}/{table}" + (f"/batch={batch}" if batch is not None else "")
 
-    def _exists(self, table: str) -> bool:
+    def _read(self, table: str, schema: str) -> DataFrame:
+        """All batches of a stored table; no rows before the first batch."""
         try:
-            self.spark.read.parquet(self._path(table)).schema
-            return True
+            return self.spark.read.schema(schema).parquet(self._path(table))
         except AnalysisException:  # nothing stored yet
-            return False
-
-    def _read(self, table: str) -> DataFrame | None:
-        return self.spark.read.parquet(self._path(table)) if self._exists(table) else None
+            return self.spark.createDataFrame([], schema)
 
     # running
     def start(self, drops: DataFrame, checkpoint: str) -> StreamingQuery:
         """Start processing ``drops``; ``checkpoint`` is where Spark keeps its progress, so a
         restarted query resumes after the last committed batch."""
-        if self.with_summary and not self._exists("tab_lines"):
+        if self.with_summary and self._read("prepared", "id long").isEmpty():
             self._prepare_workbook_lines()
         return (
             drops.writeStream.foreachBatch(self.process)
@@ -122,90 +119,71 @@ class DropStream:
 
     def _prepare_workbook_lines(self) -> None:
         """Candidate lines of the workbook tabs (the fixed side), stored once, and every
-        book's summary from them as version -1."""
+        book's summary from them as batch -1. The marker comes last, so that a preparation
+        that was stopped is made again."""
         empty = self.spark.createDataFrame([], DROP_SCHEMA)
-        v = Validation(self.tab_rows, empty, self.master_rows)
-        lines = write_table(v.lines_before_overlap(), self._path("tab_lines"), ["book"])
-        summary = self._summarize(lines)
-        write_table(summary, self._path("summary", -1))
+        lines = Validation(self.tab_rows, empty, self.master_rows).lines_before_overlap()
+        stored = write_table(lines.withColumn("bucket", _bucket(F.col("book"))),
+                             self._path("tab_lines", -1), ["bucket"])
+        write_table(self._summarize(stored.select(*LINE_COLUMNS)), self._path("summary", -1))
+        write_table(self.spark.range(1), self._path("prepared"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """One micro-batch of arrived drop files."""
         empty = self.spark.createDataFrame([], CELL_SCHEMA)
         work = f"{self.out}/work/batch={batch_id}"
+        batch = latest_files(batch)
         v = Validation(empty, batch, self.master_rows,
                        materialize=lambda df, name: write_table(df, f"{work}/{name}"))
         rejects = v.file_rejects().where(F.col("rule") != "overlap").unionByName(v.row_rejects())
         write_table(rejects, self._path("rejects", batch_id))
-        lines = write_table(v.lines_before_overlap(), self._path("lines", batch_id),
-                            ["book", "month"])
-        touched = [(r.book, r.month) for r in lines.select("book", "month").distinct().collect()]
-        if not touched:
-            return
-        self._update_flags(batch_id, touched)
-        if self.with_summary:
-            self._update_summaries(batch_id, sorted({b for b, _ in touched}))
-
-    def _stored_lines(self, books: list[str], months: list[str] | None = None) -> DataFrame:
-        lines = self.spark.read.parquet(self._path("lines"))
-        lines = lines.where(F.col("book").isin(books))
-        if months is not None:
-            lines = lines.where(F.col("month").isin(months))
-        # a file delivered twice keeps one copy of each line, from its latest batch
-        return _latest(lines, ["book", "source", "source_row"]).select(*LINE_COLUMNS)
-
-    def _update_flags(self, batch_id: int, touched: list[tuple[str, str]]) -> None:
-        books = sorted({b for b, _ in touched})
-        months = sorted({m for _, m in touched})
-        keys = self.spark.createDataFrame(touched, "book string, month string")
-        lines = self._stored_lines(books, months).join(keys, ["book", "month"], "left_semi")
-        flags = dedupe.flag_repeats(dedupe.line_fingerprint(lines)).select(
+        write_table(v.lines_before_overlap().withColumn("bucket", _bucket(F.col("book"))),
+                    self._path("lines", batch_id), ["bucket"])
+        files = write_table(drop_sources(batch), self._path("files", batch_id))
+        # At most BUCKETS numbers: the folders that the batch's books are in.
+        buckets = [r[0] for r in files.select(_bucket(F.col("book"))).distinct().collect()]
+        lines = self._current(self._read("lines", LINES).where(F.col("bucket").isin(buckets)))
+        months = lines.join(files, ["book", "month"], "left_semi").select(*LINE_COLUMNS)
+        flags = dedupe.flag_repeats(dedupe.line_fingerprint(months)).select(
             "book", "month", "source", "source_row", "line_key", "is_repeat_paste")
         write_table(flags, self._path("flags", batch_id))
+        if self.with_summary:
+            tabs = self._read("tab_lines", LINES).where(F.col("bucket").isin(buckets))
+            every = tabs.select(*LINE_COLUMNS).unionByName(lines.select(*LINE_COLUMNS))
+            write_table(self._summarize(every.join(files, "book", "left_semi")),
+                        self._path("summary", batch_id))
+
+    def _current(self, df: DataFrame) -> DataFrame:
+        """The rows of ``df`` that come from the copy of their file that counts."""
+        copies = self._read("files", FILES).groupBy("book", "source").agg(
+            F.max(F.struct("modified_at", "batch")).alias("last"))
+        return df.join(copies.select("book", "source", F.col("last.batch").alias("batch")),
+                       ["book", "source", "batch"], "left_semi")
 
     def _summarize(self, lines: DataFrame) -> DataFrame:
         inputs = Inputs(self.tab_rows, self.master_rows, self.spark.createDataFrame([], DROP_SCHEMA))
-        return SalesPipeline(inputs, lines=_single_source(lines)).summary
-
-    def _update_summaries(self, batch_id: int, books: list[str]) -> None:
-        tab_lines = self.spark.read.parquet(self._path("tab_lines")).where(
-            F.col("book").isin(books)).select(*LINE_COLUMNS)
-        lines = tab_lines.unionByName(self._stored_lines(books))
-        summary = self._summarize(lines)
-        # a book whose every month is refused still gets a version: an empty one
-        write_table(summary, self._path("summary", batch_id))
-        marker = self.spark.createDataFrame([(b,) for b in books], "book string")
-        write_table(marker, self._path("summary_books", batch_id))
+        return SalesPipeline(inputs, lines=_single_source(lines)).summary.select(*SUMMARY_COLUMNS)
 
     # results
     def accepted_lines(self) -> DataFrame:
-        """Accepted drop lines: the latest copy of each line, overlap rule applied among the
-        drops of each book."""
-        lines = self._read("lines")
-        if lines is None:
-            return self.spark.createDataFrame([], Validation.line_schema())
-        return _single_source(_latest(lines, ["book", "source", "source_row"]).select(
-            *LINE_COLUMNS))
+        """Accepted drop lines, with the overlap rule applied among the drops of each book."""
+        return _single_source(self._current(self._read("lines", LINES)).select(*LINE_COLUMNS))
 
     def rejects(self) -> DataFrame:
-        """Rejects of every processed file, the latest batch's for a file seen twice."""
-        rejects = self._read("rejects")
-        return _latest(rejects, ["book", "source"]).drop("batch")
+        """Rejects of every file that counts."""
+        return self._current(self._read("rejects", REJECTS)).select(*REJECT_COLUMNS)
 
     def repeat_flags(self) -> DataFrame:
         """``book, month, source, source_row, line_key, is_repeat_paste`` of accepted lines."""
-        flags = _latest(self._read("flags"), ["book", "month"]).drop("batch")
+        latest = self._read("files", FILES).groupBy("book", "month").agg(F.max("batch").alias("batch"))
+        flags = self._read("flags", FLAGS).join(latest, ["book", "month", "batch"], "left_semi")
         accepted = self.accepted_lines().select("book", "source", "source_row")
-        return flags.join(accepted, ["book", "source", "source_row"], "left_semi").select(
-            "book", "month", "source", "source_row", "line_key", "is_repeat_paste")
+        return flags.join(accepted, ["book", "source", "source_row"], "left_semi").drop("batch")
 
     def summaries(self) -> DataFrame:
-        """Branch monthly summaries: per book, the version of the latest batch touching it."""
+        """Branch monthly summaries: of each book, those of the latest batch with a file of it,
+        else those of its workbook alone."""
         summary = self.spark.read.parquet(self._path("summary"))
-        versions = self.spark.read.parquet(self._path("summary_books")) if self._exists(
-            "summary_books") else None
-        books = summary.select("book", "batch")
-        if versions is not None:
-            books = books.unionByName(versions.select("book", "batch"))
-        latest = books.groupBy("book").agg(F.max("batch").alias("batch"))
-        return summary.join(latest, ["book", "batch"]).select(*SUMMARY_COLUMNS)
+        latest = self._read("files", FILES).groupBy("book").agg(F.max("batch").alias("last"))
+        return summary.join(latest, "book", "left").where(
+            F.col("batch") == F.coalesce("last", F.lit(-1))).select(*SUMMARY_COLUMNS)
