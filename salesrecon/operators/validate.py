@@ -221,6 +221,28 @@ def month_overlaps(status: DataFrame) -> DataFrame:
     )
 
 
+def delivery_gaps(status: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Branch months without an accepted line: ``book, month, state, sources``.
+
+    Months are expected from a book's earliest source to the latest month in which any book has
+    an accepted line. ``state`` is ``missing`` without a source and ``unusable`` with some. A drop
+    whose name is no calendar month is no source.
+    """
+    sources = status.where(F.col("month").rlike(r"^\d{4}-(0[1-9]|1[0-2])$")).groupBy(
+        "book", "month").agg(F.count_distinct("origin", "source").alias("sources"))
+    first_day = lambda month: F.to_date(F.concat(month, F.lit("-01")))
+    last = accepted.agg(F.max("month")).scalar()
+    books = sources.groupBy("book").agg(F.min("month").alias("first")).withColumn("last", last)
+    months = F.when(F.col("first") <= F.col("last"), F.sequence(
+        first_day(F.col("first")), first_day(F.col("last")), F.expr("interval 1 month")))
+    expected = books.select("book", F.explode(months).alias("day")).select(
+        "book", F.date_format("day", "yyyy-MM").alias("month"))
+    return expected.join(accepted.select("book", "month").distinct(), ["book", "month"], "left_anti").join(
+        sources, ["book", "month"], "left").select(
+        "book", "month", F.when(F.col("sources").isNull(), "missing").otherwise("unusable").alias("state"),
+        F.coalesce("sources", F.lit(0)).cast("long").alias("sources"))
+
+
 def source_verdicts(status: DataFrame, overlaps: DataFrame) -> DataFrame:
     """Per source, the rule that refuses it whole (``source_rule``), overlap included."""
     joined = status.join(overlaps, ["book", "month"], "left")

@@ -15,9 +15,9 @@ from salesrecon.operators import report as reports
 from salesrecon.operators import summary as summaries
 from salesrecon.operators import temporal, validate
 from salesrecon.operators import reconcile
-from salesrecon.plans import close
+from salesrecon.plans import close, release
 from salesrecon.plans.pipeline import SalesPipeline
-from salesrecon.plans.publish import new_run, publish, write_table
+from salesrecon.plans.publish import new_run, publish, published_table, write_table
 from salesrecon.session import shared_folder
 from salesrecon.sources import drops, tables, workbook
 
@@ -154,6 +154,12 @@ def month_overlap_check(spark: SparkSession, folder: str) -> DataFrame:
     return _pipe(spark, folder).validation.overlaps
 
 
+def delivery_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """book, month, state, sources of branch months whose export is missing or unusable."""
+    pipe = _pipe(spark, folder)
+    return validate.delivery_gaps(pipe.validation.status, pipe.lines)
+
+
 def line_normalize(spark: SparkSession, folder: str) -> DataFrame:
     """The typed nine-column line of every row passing the row rules."""
     return validate.line_normalize(_pipe(spark, folder).validation.rows)
@@ -368,7 +374,7 @@ def approx_invoice_count(spark: SparkSession, folder: str) -> DataFrame:
 def build_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Store fact, summary and check results in a new run, published only when every
     check passes; returns the stored summary."""
-    root = _root(spark, "build_marts")
+    root = _root(spark, "marts")
     run = new_run(root)
     marts = close.build_marts(tables.read_inputs(spark, folder), _pipe(spark, folder).lines, run)
     if marts.passed:
@@ -376,6 +382,29 @@ def build_marts(spark: SparkSession, folder: str) -> DataFrame:
     return marts.summary
 
 
+def release_months(spark: SparkSession, folder: str) -> DataFrame:
+    """book, month, unpriced, unplaced, doubled, released; publishes the released months' fact
+    and summary where ``build_marts`` does."""
+    pipe = _pipe(spark, folder)
+    return release.release_months(spark, pipe.fact, pipe.summary, _root(spark, "marts"))
+
+
+def published_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The published monthly summary, after releasing the months without faults and then trying
+    to publish all of them."""
+    release_months(spark, folder)
+    build_marts(spark, folder)
+    return published_table(spark, _root(spark, "marts"), "summary")
+
+
+def restate_months(spark: SparkSession, folder: str) -> DataFrame:
+    """book, month, change, revenue_before, revenue_now, revenue_change, units_before, units_now
+    of the branch months that the exports in ``resent_drops`` change."""
+    return release.restate_months(
+        spark, tables.read_inputs(spark, folder), _pipe(spark, folder).summary,
+        tables.read_table(spark, folder, "resent_drops"), _root(spark, "restated"))
+
+
 def marts_materialize(spark: SparkSession, folder: str) -> DataFrame:
     """The summary as read back from storage after building the marts."""
     return build_marts(spark, folder)
