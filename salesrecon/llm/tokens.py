@@ -3,6 +3,7 @@
 import os
 import re
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 
@@ -63,7 +64,8 @@ class Encoder(dict):
         """Ids of one text; no ids for NULL."""
         if not text:
             return b""
-        if WHOLE.search(text):
+        # A letter and an accent stored apart are joined before the text is split.
+        if WHOLE.search(text) or not is_normalized("NFC", text):
             return self._whole(text)
         return b"".join(map(self.__getitem__, PIECES.findall(text)))
 
