@@ -19,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(folder)
         return folder.rstrip("/")
-    if not sc.master.startswith("local"):
+    if sc.master.split("[")[0] != "local":  # local-cluster has executors of its own
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="salesrecon-")
     sc.setCheckpointDir(folder)
