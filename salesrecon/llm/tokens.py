@@ -3,7 +3,7 @@
 import os
 import re
 from functools import lru_cache
-from unicodedata import is_normalized
+from unicodedata import normalize
 
 import numpy as np
 
@@ -29,6 +29,8 @@ class Encoder(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.merge = self.tokenizer.model.tokenize
+        # Whether it joins a letter and an accent stored apart, which it does before it splits.
+        self.composes = self._whole("e\u0301") == self._whole("\u00e9")
         # How letters reach the merges: the mark of a space before them, and each Latin letter
         # as the tokenizer spells it, lower-cased where it does so.
         self.mark = self._spelled(" A")[:-1]
@@ -64,8 +66,9 @@ class Encoder(dict):
         """Ids of one text; no ids for NULL."""
         if not text:
             return b""
-        # A letter and an accent stored apart are joined before the text is split.
-        if WHOLE.search(text) or not is_normalized("NFC", text):
+        if self.composes:
+            text = normalize("NFC", text)
+        if WHOLE.search(text):
             return self._whole(text)
         return b"".join(map(self.__getitem__, PIECES.findall(text)))
 
