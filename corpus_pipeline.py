@@ -40,7 +40,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents' pieces and their places in sequences of 2048 tokens."""
+    """The documents' pieces with their ids and their places in sequences of 2048 tokens."""
     return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0)
 
 
@@ -54,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the folder's documents; returns the packed pieces."""
+    """Apply all stages to the folder's documents; returns the packed pieces with their ids."""
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, folder), name.replace(" ", "-"))

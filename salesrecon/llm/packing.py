@@ -18,37 +18,48 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesrecon.llm.shared import staged
+from salesrecon.llm.shared import small_side, staged
 from salesrecon.llm.tokens import encoder
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 PACKED = "doc_id long, piece int, start long, length long, ids_crc32 long, row long, " \
          "sequence string, offset long, certified boolean, room long"
+#: Ids handed to Spark at once, in bytes; an Arrow column holds 2 GB at most.
+BATCH_BYTES = 16 << 20
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int,
-                 with_ids: bool = False) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int) -> DataFrame:
     """Every document's ids and ``end_id``, cut into pieces of at most ``size`` ids.
 
+    ``ids`` holds a piece's ids as little-endian 32-bit integers.
+
     Only documents longer than ``size`` are cut; all their pieces but the first have exactly
     ``size`` ids. A NULL text is an empty document: one piece holding ``end_id``.
     """
 
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 6, kinds)],
+            ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for doc_id, text in zip(batch[0].to_pylist(), batch[1]):
                 ids = encode(text.as_py()) + end
                 n = len(ids) // 4
                 edges = [0, *range(n % size or size, n + 1, size)] if n > size else [0, n]
                 for k, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
                     own = ids[4 * a:4 * b]
-                    rows.append((doc_id, k, a, b - a, zlib.crc32(own), own if with_ids else None))
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 6, kinds)],
-                ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
+                    rows.append((doc_id, k, a, b - a, zlib.crc32(own), own))
+                held += len(ids)
+                if held >= BATCH_BYTES:
+                    yield table(rows)
+                    rows, held = [], 0
+            yield table(rows)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
 
@@ -119,14 +130,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 204
     """Pack every document into sequences of at most ``size`` ids.
 
     Returns one row per piece: ``doc_id, piece, start, length, ids_crc32, sequence_id,
-    offset``. ``group_pieces`` is the number of pieces that one task packs, about 50 bytes
+    offset, ids``. A sequence is the ids of its pieces in the order of ``offset``. The ids are
+    stored once and join their places at the end, so packing moves none. ``group_pieces`` is the number of pieces that one task packs, about 50 bytes
     each. Repeated rows are packed as documents of their own. Each exchange packs only pieces
     of unfilled sequences, and each has at most half as many groups as the one before it, so
     the last one packs what is left in one go if it fits ``group_pieces``.
     """
-    pieces = staged(
-        token_pieces(docs, tokenizer, end_id, size).drop("ids")
-        .withColumn("row", F.monotonically_increasing_id()), "pieces")
+    stored = staged(token_pieces(docs, tokenizer, end_id, size)
+                    .withColumn("row", F.monotonically_increasing_id()), "pieces")
+    pieces = stored.drop("ids")
     full = pieces.where(F.col("length") == size).select(
         "*", F.concat(F.lit("full-"), "row").alias("sequence"), F.lit(0).cast("long")
         .alias("offset"))
@@ -146,5 +158,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 204
     result = kept[0]
     for part in kept[1:]:
         result = result.unionByName(part)
-    return result.select("doc_id", "piece", "start", "length", "ids_crc32",
-                         F.xxhash64("sequence").alias("sequence_id"), "offset")
+    places = result.select("row", "doc_id", "piece", "start", "length", "ids_crc32",
+                           F.xxhash64("sequence").alias("sequence_id"), "offset")
+    return stored.select("row", "ids").join(small_side(places), "row").select(
+        *places.columns[1:], "ids")

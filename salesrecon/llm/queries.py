@@ -37,9 +37,10 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack all documents into training sequences of 2048 tokens."""
+    """Pack all documents into training sequences of 2048 tokens: each piece's place and the
+    checksum of its ids."""
     return packing.pack_documents(read_table(spark, folder, "documents"),
-                                  tokenizer_file("byte_bpe_50k.json"), end_id=0)
+                                  tokenizer_file("byte_bpe_50k.json"), end_id=0).drop("ids")
 
 
 def found_secrets(spark: SparkSession, folder: str) -> DataFrame:

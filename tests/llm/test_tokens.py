@@ -84,7 +84,9 @@ def check_packing(rows, docs, path, size):
     for r in rows:
         by_doc[r.doc_id].append(r)
         by_sequence[r.sequence_id].append(r)
-        assert r.ids_crc32 == crc(ids[r.doc_id][r.start:r.start + r.length])
+        own = ids[r.doc_id][r.start:r.start + r.length]
+        assert np.frombuffer(r.ids, "<u4").tolist() == own
+        assert r.ids_crc32 == crc(own)
     assert by_doc.keys() == ids.keys()
     for doc_id, own in by_doc.items():
         own.sort(key=lambda r: r.piece)
