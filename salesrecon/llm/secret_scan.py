@@ -30,13 +30,21 @@ class Rule:
     base: bool = False
 
 
+#: What follows a private key's first line: all up to its last line or, if that is missing,
+#: header lines, long runs of base64 and a shorter run that ends a line. Runs may be quoted,
+#: commented or parted by written-out line breaks. Possessive, as keys can be long.
+_BREAK = r"""(?:[ \t\r\n"'>#*]|\\[nr])*+"""
+KEY_BODY = (r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,40}PRIVATE KEY-----"
+            rf"|(?:{_BREAK}(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+(?:{_BREAK}[A-Za-z0-9+/=]{{20,}}+)*+"
+            rf"(?:{_BREAK}[A-Za-z0-9+/=]++(?=[ \t]*+(?![^\r\n])))?+)")
+
 #: Base rules first; the others are published token formats.
 RULES = (
     Rule("assign", r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?"
                    r"([A-Za-z0-9+/_.=-]+)", 8, 2, True),
     Rule("access", r"AKIA[A-Z0-9]+", 16, 0, True),
     Rule("hex", r"[0-9a-f]{32,}", 32, 0, True),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----" + KEY_BODY),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abeoprs]-[A-Za-z0-9-]{10,}"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
