@@ -1,10 +1,11 @@
 """Finding licence notices in documents by an exact set-similarity join.
 
-A notice is a known sentence, seen as a set of words. A line of text holds the notice when it
-has at least ``threshold`` of its words, in any order and with any others between. Comparing
-every line with every notice is avoided by ordering all words from the rarest to the most
-frequent in the corpus: a line that holds enough of a notice must share one of the notice's
-first words in that order. Only such pairs are compared in full, so the join is exact.
+A notice is a known sentence, seen as a set of words. A text holds the notice when one of its
+lines, or a stretch of twice as many words over any line breaks, has at least ``threshold`` of
+the notice's words, in any order and with any others between. Comparing every text with every
+notice is avoided by ordering all words from the rarest to the most frequent in the corpus: a
+text that holds enough of a notice must share one of the notice's first words in that order.
+Only such pairs are compared in full, so the join is exact.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,9 @@ from salesrecon.llm.shared import small_side, staged
 
 WORD_GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+#: Words of a stretch for each distinct word of the notice.
+STRETCH = 2
+
 #: Phrases whose words must stand consecutively, and their labels.
 PHRASES = {
     "gnu general public license": "gpl",
@@ -95,22 +99,28 @@ def notice_prefixes(docs: DataFrame, notices: dict[str, str], threshold: float)
         F.posexplode(F.slice("ranked.token", 1, F.col("n") - need + 1)).alias("position", "token"))
 
 
-def notice_matches(lines: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Lines that hold a notice: ``lines``' columns but ``line``, ``label`` and ``containment``.
+def notice_matches(texts: DataFrame, prefixes: DataFrame, first_words: list[str]) -> DataFrame:
+    """Texts that hold a notice: ``texts``' columns but ``text``, ``label`` and ``containment``.
 
-    Length filter: the line has at least ``need`` distinct words. Prefix filter: it has the
-    notice's word at ``position``. Positional filter: if its first shared word comes so late
-    that fewer than ``need`` words are left, the pair is dropped.
+    ``first_words`` are all words of ``prefixes``. Prefix filter: the text has one of the
+    notice's. Length filter: it has ``need`` of the notice's words at all. Only then are its
+    lines and stretches looked at. A stretch that holds most begins with a word of the notice.
     """
-    keys = [c for c in lines.columns if c != "line"]
-    words = F.array_distinct(license_words(F.col("line")))
-    tokens = lines.select(*keys, words.alias("words")).select(
-        *keys, "words", F.explode("words").alias("token"))
+    keys = [c for c in texts.columns if c != "text"]
+    first = F.array(*map(F.lit, first_words)).cast("array<string>")
+    tokens = texts.select(*keys, "text", license_words(F.col("text")).alias("words")).select(
+        "*", F.explode(F.array_intersect("words", first)).alias("token"))
+    shared = F.array_intersect("tokens", "words")
     pairs = tokens.join(small_side(prefixes), "token").where(
-        (F.size("words") >= F.col("need")) & (F.col("n") - F.col("position") >= F.col("need")))
-    shared = F.size(F.array_intersect("tokens", "words"))
-    return pairs.where(shared >= F.col("need")).select(
-        *keys, "label", (shared / F.col("n")).alias("containment"))
+        (F.size(shared) >= F.col("need")) & (F.get(shared, F.lit(0)) == F.col("token")))
+    held = lambda words: F.size(F.array_intersect("tokens", words))
+    starts = F.array_compact(F.transform("words", lambda w, i: F.when(
+        F.array_contains("tokens", w), i + 1)))
+    stretches = F.transform(starts, lambda i: held(F.slice("words", i, F.col("n") * STRETCH)))
+    lines = F.transform(F.split("text", "\n"), lambda line: held(license_words(line)))
+    most = F.greatest(F.array_max(stretches), F.array_max(lines))
+    return pairs.select(*keys, "label", "n", "need", most.alias("most")).where(
+        "most >= need").select(*keys, "label", (F.col("most") / F.col("n")).alias("containment"))
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
@@ -120,7 +130,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
     Returns ``doc_id, n_words, n_base`` (places of all phrases), ``first_word, last_word``
     (their smallest and largest place), ``base_labels`` (of the phrases), ``labels`` (of phrases
     and notices; both distinct, sorted and comma-joined) and ``score``: the largest share of a
-    notice's words that one line holds, 1 for a phrase, 0 without a find. A NULL text is empty.
+    notice's words that a line or stretch holds, 1 for a phrase, 0 without a find. A NULL text is empty.
     Repeated rows each get their result; other columns are ignored.
     """
     prefixes = staged(notice_prefixes(docs, notices, threshold), "notices")
@@ -136,8 +146,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
     scanned = words.select(
         "doc_id", "text_hash", F.size("words").cast("long").alias("n_words"),
         F.array(*found).alias("found"),
-        F.when(some, F.split("text", "\n")).otherwise(F.array().cast("array<string>"))
-        .alias("lines"))
+        F.when(some, F.col("text")).alias("text"))
     places = F.flatten("found")
     labels = F.filter(F.array(*[F.when(F.size(F.get("found", F.lit(k))) > 0, label)
                                 for k, label in enumerate(phrases.values())]),
@@ -145,10 +154,10 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
     stored = staged(scanned.select(
         "doc_id", "text_hash", "n_words", F.size(places).cast("long").alias("n_base"),
         F.array_min(places).cast("long").alias("first_word"),
-        F.array_max(places).cast("long").alias("last_word"), labels.alias("base"), "lines"),
+        F.array_max(places).cast("long").alias("last_word"), labels.alias("base"), "text"),
         "scanned")
-    lines = stored.select("doc_id", "text_hash", F.explode("lines").alias("line"))
-    by_doc = notice_matches(lines, prefixes).groupBy(
+    texts = stored.select("doc_id", "text_hash", "text").where(F.col("text").isNotNull())
+    by_doc = notice_matches(texts, prefixes, rare).groupBy(
         F.col("doc_id").alias("in_doc"), F.col("text_hash").alias("in_text")).agg(
         F.collect_set("label").alias("more"), F.max("containment").alias("containment"))
     same = F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("text_hash") == F.col("in_text"))
