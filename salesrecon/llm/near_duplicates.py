@@ -141,14 +141,14 @@ def weighted_jaccard(a: bytes, a_weights: bytes, b: bytes, b_weights: bytes) ->
     return float(shared / (v.sum(dtype=np.int64) + w.sum(dtype=np.int64) - shared))
 
 
-def candidates_of(i: int, band: int, classes: np.ndarray, signed: np.ndarray,
+def candidates_of(i: int, band: int, classes: np.ndarray, met: np.ndarray, signed: np.ndarray,
                   least: float) -> tuple[np.ndarray, np.ndarray]:
     """The texts of a bucket that text ``i`` has to be compared with, most similar first, and
-    their estimates: those of other classes with an estimate of at least ``least``, if the
-    bucket's band is the first one in which both agree."""
+    their estimates: those ``met`` there, of other classes, with an estimate of at least
+    ``least``, if the bucket's band is the first one in which both agree."""
     same = signed == signed[i]
     alike = same.mean(axis=1)
-    at = np.flatnonzero((classes != classes[i]) & (alike >= least))
+    at = np.flatnonzero(met & (classes != classes[i]) & (alike >= least))
     at = at[same[at].reshape(-1, BANDS, BAND_ROWS).all(axis=2).argmax(axis=1) == band]
     return at[np.argsort(-alike[at], kind="stable")], alike
 
@@ -156,12 +156,13 @@ def candidates_of(i: int, band: int, classes: np.ndarray, signed: np.ndarray,
 def _buckets(texts: DataFrame, classes: DataFrame, askers: DataFrame, bucket_rows: int,
              across: bool) -> DataFrame:
     """Texts by the buckets in which an asking text meets one of another class: ``bucket, block,
-    band, row, class, asks, signature``.
+    band, row, class, asks, met, signature``. Asking texts are compared with those that are met.
 
     Of buckets that hold the same texts, that of the first band is kept. A bucket of over
-    ``bucket_rows`` texts is dealt into blocks, and texts meet inside them. ``across`` blocks,
-    the texts outside the bucket's largest class meet every block; those inside it are linked
-    already.
+    ``bucket_rows`` texts is dealt into blocks of about that size, and texts meet inside them.
+    ``across`` blocks, each pair of blocks makes a block of its own, in which the first one's
+    texts ask and the second one's are met, so none holds more than two. Texts of the bucket's
+    largest class are linked already: they have separate blocks, which do not meet each other.
     """
     entries = texts.join(classes, "row").join(
         askers.select("row", F.lit(True).alias("asks")), "row", "left").select(
@@ -175,18 +176,27 @@ def _buckets(texts: DataFrame, classes: DataFrame, askers: DataFrame, bucket_row
         F.min(F.struct("band", "bucket")).alias("first")).select(
         "first.bucket", F.ceil(F.col("n") / bucket_rows).alias("blocks"))
     entries = entries.join(sizes, "bucket")
-    own = F.pmod(F.xxhash64("row"), F.col("blocks"))
     if across:
         counts = entries.where("blocks > 1").groupBy("bucket", "class").agg(
             F.count(F.lit(1)).alias("n"))
-        largest = counts.groupBy("bucket").agg(F.max_by("class", F.struct("n", "class")).alias("largest"))
-        entries = entries.join(largest, "bucket").withColumn("asks", F.col("class") != F.col("largest"))
-        every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-        entries = entries.withColumn("block", F.explode(F.when(F.col("asks"), every).otherwise(F.array(own))))
+        blocks = lambda n: F.ceil(n / bucket_rows)
+        dealt = counts.groupBy("bucket").agg(
+            F.max_by("class", F.struct("n", "class")).alias("largest"),
+            blocks(F.sum("n") - F.max("n")).alias("others"), blocks(F.max("n")).alias("linked"))
+        linked, every = F.col("class") == F.col("largest"), F.col("others") + F.col("linked")
+        own = F.when(linked, F.col("others") + F.pmod(F.xxhash64("row"), F.col("linked"))).otherwise(
+            F.pmod(F.xxhash64("row"), F.col("others")))
+        partners = F.sequence(F.lit(0).cast("long"), F.when(linked, F.col("others")).otherwise(every) - 1)
+        first, second = F.least("own", "partner"), F.greatest("own", "partner")
+        entries = entries.join(dealt, "bucket").select(
+            "*", own.alias("own"), F.explode(partners).alias("partner")).withColumns({
+                "block": first * every + second, "asks": F.col("own") == first,
+                "met": F.col("own") == second})
     else:
-        entries = entries.withColumn("block", own)
+        entries = entries.withColumns({
+            "block": F.pmod(F.xxhash64("row"), F.col("blocks")), "met": F.lit(True)})
     return entries.join(texts.select("row", "signature"), "row").select(
-        "bucket", "block", "band", "row", "class", "asks", "signature")
+        "bucket", "block", "band", "row", "class", "asks", "met", "signature")
 
 
 def _each_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
@@ -211,11 +221,11 @@ def nearest_candidates(buckets: DataFrame, least: float, most: int) -> DataFrame
     if there are others."""
 
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, band, row, group, asks, signature in _each_bucket(batches):
+        for _, _, band, row, group, asks, met, signature in _each_bucket(batches):
             signed = np.frombuffer(b"".join(signature), np.uint32).reshape(-1, REGISTERS)
             found = []
             for i in np.flatnonzero(asks):
-                at, _ = candidates_of(i, band[0], group, signed, least)
+                at, _ = candidates_of(i, band[0], group, met, signed, least)
                 found += [(row[i], row[j], len(at) > most) for j in at[:most]]
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["row", "other", "more"])
@@ -231,12 +241,12 @@ def links_in_buckets(buckets: DataFrame, docs: DataFrame, least: float, threshol
     sets = text_shingles(docs.join(small_side(rows), "row", "left_semi"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, band, row, group, asks, signature, shingles, weights in _each_bucket(batches):
+        for _, _, band, row, group, asks, met, signature, shingles, weights in _each_bucket(batches):
             signed = np.frombuffer(b"".join(signature), np.uint32).reshape(-1, REGISTERS)
             found = []
             for i in np.flatnonzero(asks):
                 linked = set()
-                for j in candidates_of(i, band[0], group, signed, least)[0]:
+                for j in candidates_of(i, band[0], group, met, signed, least)[0]:
                     if group[j] not in linked and weighted_jaccard(
                             shingles[i], weights[i], shingles[j], weights[j]) >= threshold:
                         linked.add(group[j])

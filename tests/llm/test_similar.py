@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from salesrecon.llm.decontaminate import benchmark_leaks, without_leaks
 from salesrecon.llm.near_duplicates import (
-    connected, near_duplicate_classes, numbered, without_near_duplicates)
+    _buckets, connected, near_duplicate_classes, numbered, without_near_duplicates)
 from salesrecon.llm.neighbours import nearest_vectors
 from tests.llm.conftest import DOCS
 
@@ -116,6 +116,23 @@ def test_classes_equal_comparing_every_pair(spark, bucket_rows):
     assert all(k == min(g) for k, g in got.items())
 
 
+@pytest.mark.parametrize("linked", [0, 150])
+def test_large_buckets_meet_in_pairs_of_blocks(spark, linked):
+    n, bucket_rows = 300, 20
+    texts = spark.range(n).select(F.col("id").alias("row"), F.array(F.lit(7).cast("long")).alias("bands"),
+                                  F.lit(b"").alias("signature"))
+    classes = texts.select("row", F.when(F.col("row") < linked, 0).otherwise(F.col("row")).alias("class"))
+    blocks = {}
+    for r in _buckets(texts, classes, classes, bucket_rows, True).collect():
+        blocks.setdefault(r.block, []).append(r)
+    assert max(map(len, blocks.values())) <= 4 * bucket_rows  # two blocks, unevenly dealt
+    met = Counter(frozenset((a.row, b.row)) for own in blocks.values() for a in own if a.asks
+                  for b in own if b.met and a["class"] != b["class"])
+    assert met.keys() == {frozenset((a, b)) for a in range(n) for b in range(max(a + 1, linked), n)}
+    # Inside a block both texts ask; pairs across blocks meet once.
+    assert max(met.values()) <= 2
+
+
 def test_stored_documents_keep_one_of_each_class(documents):
     rows = documents.select("doc_id", "text").collect()
     kept = without_near_duplicates(documents)
