@@ -5,7 +5,8 @@ lines, or a stretch of twice as many words over any line breaks, has at least ``
 the notice's words, in any order and with any others between. Comparing every text with every
 notice is avoided by ordering all words from the rarest to the most frequent in the corpus: a
 text that holds enough of a notice must share one of the notice's first words in that order.
-Only such pairs are compared in full, so the join is exact.
+Only such pairs are compared in full, so the join is exact. Words that tell licences apart, such
+as a version, must be among those found.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,6 +45,10 @@ NOTICES = {
 }
 
 
+#: Words that a text must have if the notice has them; versions may be written ``v3`` as well.
+TELLING = ("apache", "mit", "gnu", "mozilla", "attribution", "cc", "nc", "2", "3", "4")
+
+
 def ascii_lower(text: Column) -> Column:
     """The text with A-Z lower-cased and all other characters as they are; empty for NULL."""
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -82,7 +87,8 @@ def notice_prefixes(docs: DataFrame, notices: dict[str, str], threshold: float)
     """The notices' words in the corpus's frequency order, as far as a match must reach.
 
     Returns ``notice, label, n`` (distinct words), ``need`` (words that a match shares),
-    ``token, position, tokens`` for the first ``n - need + 1`` words of each notice.
+    ``tokens``, the ``telling`` ones, ``begins`` (words that can begin a find), and ``token,
+    position`` for the first ``n - need + 1`` words of each notice.
     Frequencies count all words of all documents.
     """
     table = _notice_table(docs.sparkSession, notices)
@@ -94,8 +100,11 @@ def notice_prefixes(docs: DataFrame, notices: dict[str, str], threshold: float)
         F.array_sort(F.collect_list(F.struct(F.coalesce("seen", F.lit(0)).alias("seen"), "token")))
         .alias("ranked"))
     need = F.ceil(F.col("n") * threshold - 1e-9).cast("int")
+    telling = F.array_intersect("ranked.token", F.array(*map(F.lit, TELLING)))
     return ranked.select(
         "notice", "label", "n", need.alias("need"), F.col("ranked.token").alias("tokens"),
+        telling.alias("telling"), F.concat("ranked.token", F.transform(
+            telling, lambda t: F.concat(F.lit("v"), t))).alias("begins"),
         F.posexplode(F.slice("ranked.token", 1, F.col("n") - need + 1)).alias("position", "token"))
 
 
@@ -113,9 +122,15 @@ def notice_matches(texts: DataFrame, prefixes: DataFrame, first_words: list[str]
     shared = F.array_intersect("tokens", "words")
     pairs = tokens.join(small_side(prefixes), "token").where(
         (F.size(shared) >= F.col("need")) & (F.get(shared, F.lit(0)) == F.col("token")))
-    held = lambda words: F.size(F.array_intersect("tokens", words))
+
+    def held(words: Column) -> Column:
+        n = F.size(F.array_intersect("tokens", words))
+        told = F.forall("telling", lambda t: F.array_contains(words, t) | F.array_contains(
+            words, F.concat(F.lit("v"), t)))
+        return F.when((n >= F.col("need")) & told, n).otherwise(0)
+
     starts = F.array_compact(F.transform("words", lambda w, i: F.when(
-        F.array_contains("tokens", w), i + 1)))
+        F.array_contains("begins", w), i + 1)))
     stretches = F.transform(starts, lambda i: held(F.slice("words", i, F.col("n") * STRETCH)))
     lines = F.transform(F.split("text", "\n"), lambda line: held(license_words(line)))
     most = F.greatest(F.array_max(stretches), F.array_max(lines))
