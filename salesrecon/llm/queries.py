@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesrecon.llm import bitplanes, decontaminate, licenses, near_duplicates, neighbours
-from salesrecon.llm import packing, secret_scan, shards, toxicity
+from salesrecon.llm import packing, repeated_lines, secret_scan, shards, toxicity
 from salesrecon.plans.publish import new_run
 from salesrecon.session import shared_folder
 from salesrecon.sources.tables import read_table
@@ -76,3 +76,11 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth embedding."""
     return neighbours.nearest_vectors(
         read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document has, how many of them stand in ten documents or more, and the
+    checksum of the text without those."""
+    kept = repeated_lines.without_repeated_lines(
+        read_table(spark, folder, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
