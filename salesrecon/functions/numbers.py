@@ -8,6 +8,11 @@ _PLAIN_NUMBER = r"^[+-]?(?=\.?\d)(\d*)(?:\.(\d*))?(?:[eE]([+-]?\d+))?$"
 _INT_MIN, _INT_MAX = -2147483648, 2147483647
 
 
+def plain_number(text: Column) -> Column:
+    """The value of a plain decimal number, whole or not, to six decimals, else NULL."""
+    return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast("decimal(20,6)"))
+
+
 def whole_number(text: Column) -> Column:
     """32-bit integer from stripped text such as ``2``, ``2.0``, ``-3`` or ``1e2``, else NULL.
 

@@ -6,9 +6,11 @@ order system. Repeats are flagged, never dropped, so every pasted line stays acc
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesrecon.functions import round_money
+
 # Fields of a line's content key, in key order.
 FINGERPRINT_FIELDS = ["invoice", "product_code", "qty", "sale_date", "customer", "rep_code"]
 
@@ -32,7 +34,8 @@ def flag_repeats(
     order: str = "source_row",
 ) -> DataFrame:
     """Add ``is_repeat_paste``: within ``group``, every line sharing ``key`` except the one
-    with the smallest ``order`` is a repeat. All lines are kept.
+    with the smallest ``order`` is a repeat. All lines are kept. ``copied_row`` is that smallest
+    ``order``, on all copies.
 
     The first copy is found by aggregating the minimum order per key, which combines on the
     map side, and joined back. A window partitioned by the key would send every copy of a
@@ -40,14 +43,43 @@ def flag_repeats(
     key over several tasks, or broadcast the per-key minimum when it is small.
     """
     group = list(group)
-    firsts = lines.groupBy(*group, key).agg(F.min(order).alias("_first"))
+    firsts = lines.groupBy(*group, key).agg(F.min(order).alias("copied_row"))
     return (
         lines.join(firsts, [*group, key])
-        .withColumn("is_repeat_paste", F.col(order) != F.col("_first"))
-        .drop("_first")
+        .withColumn("is_repeat_paste", F.col(order) != F.col("copied_row"))
     )
 
 
 def real_lines(flagged: DataFrame) -> DataFrame:
     """The first copy of each line: the real sales."""
-    return flagged.where(~F.col("is_repeat_paste")).drop("is_repeat_paste")
+    return flagged.where(~F.col("is_repeat_paste")).drop("is_repeat_paste", "copied_row")
+
+
+def pasted_blocks(flagged: DataFrame, first_prices: DataFrame, rows: int = 100_000) -> DataFrame:
+    """Each unbroken block of repeats in a source, with its rows and what it did to the old revenue:
+    ``book, month, source, first_row, last_row, lines, copied_first, copied_last, revenue_effect``.
+
+    A block ends at the next line that is no repeat; blank and refused rows do not end it. So its
+    repeats are those behind the same last real line. That line is looked for in stretches of ``rows``
+    rows, so that a long source is spread over many tasks, and in the stretches before if a stretch
+    has none.
+    """
+    place = ["book", "month", "source"]
+    real = F.when(~F.col("is_repeat_paste"), F.col("source_row"))
+    lines = flagged.select(*place, "source_row", "is_repeat_paste", "copied_row", "product_code", "qty",
+                           F.floor(F.col("source_row") / rows).alias("stretch"))
+    before = Window.partitionBy(*place).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = lines.groupBy(*place, "stretch").agg(F.max(real).alias("real")).select(
+        *place, "stretch", F.max("real").over(before).alias("earlier_real"))
+    own = Window.partitionBy(*place, "stretch").orderBy("source_row")
+    repeats = lines.withColumn("own_real", F.max(real).over(own)).where("is_repeat_paste")
+    value = F.col("qty") * F.coalesce("legacy_price", F.lit(0).cast("decimal(10,2)"))
+    return (
+        repeats.join(earlier, [*place, "stretch"])
+        .join(first_prices.select("product_code", "legacy_price"), "product_code", "left")
+        .groupBy(*place, F.coalesce("own_real", "earlier_real").alias("behind"))
+        .agg(F.min("source_row").alias("first_row"), F.max("source_row").alias("last_row"),
+             F.count(F.lit(1)).alias("lines"), F.min("copied_row").alias("copied_first"),
+             F.max("copied_row").alias("copied_last"), round_money(-F.sum(value)).alias("revenue_effect"))
+        .drop("behind")
+    )

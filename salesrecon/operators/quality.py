@@ -5,6 +5,7 @@ sixteen in one small table; publishing happens only when every count is zero.
 """
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,6 +74,35 @@ def missing_parents(
     )
 
 
+def code_suggestions(missing: DataFrame, known: DataFrame) -> DataFrame:
+    """The known codes within one edit of each unknown one: ``relation, code, suggestion, edits, lines``.
+
+    ``missing`` are rows of ``missing_parents`` and ``known`` is ``relation, code``. A to Z count as a to z.
+    Codes one edit apart share the text that is left when each loses at most one character, so they
+    are joined on those texts and then compared. A code without any stands once, with NULLs.
+    """
+    plain = F.translate("code", ascii_uppercase, ascii_lowercase)
+    known = known.where(F.col("code").isNotNull()).distinct()
+    unknown = missing.groupBy("relation", F.col("value").alias("code")).agg(F.count(F.lit(1)).alias("lines"))
+
+    def cut(codes: DataFrame, name: str) -> DataFrame:
+        codes = codes.select("relation", F.col("code").alias(name), plain.alias("plain"))
+        k, size = F.col("k"), F.length("plain")
+        left = F.concat(F.substring("plain", F.lit(1), k - 1), F.substring("plain", k + 1, size))
+        return codes.withColumn("k", F.explode(F.sequence(F.lit(0), size))).select(
+            "relation", name, F.col("plain").alias(f"{name}_plain"),
+            F.when(k == 0, F.col("plain")).otherwise(left).alias("left"))
+
+    # A pasted note in place of a code is longer than any code and needs no looking up.
+    longest = known.agg(F.max(F.length("code"))).scalar()
+    near = cut(unknown.where(F.length("code") <= longest + 1), "code").join(
+        cut(known, "suggestion"), ["relation", "left"]).select(
+        "relation", "code", "suggestion",
+        F.levenshtein("code_plain", "suggestion_plain").alias("edits")).where("edits < 2").distinct()
+    return unknown.join(near, ["relation", "code"], "left").select(
+        "relation", "code", "suggestion", "edits", "lines")
+
+
 def unaccepted_values(df: DataFrame, column: str, accepted: Sequence[str]) -> DataFrame:
     """Rows whose non-NULL ``column`` is not exactly one of ``accepted``."""
     return df.where(F.col(column).isNotNull() & ~F.col(column).isin(*accepted))

@@ -213,3 +213,51 @@ def approx_invoice_count(fact: DataFrame, log_buckets: int = 16) -> DataFrame:
         F.hll_sketch_estimate(F.hll_sketch_agg(pair, log_buckets)).alias("invoices_est"),
         F.count(F.lit(1)).alias("lines"),
     )
+
+
+def revenue_breakdown(fact: DataFrame) -> DataFrame:
+    """Lines, units and revenue by every subset of month, region, rep and category:
+    ``level, month, region, rep_name, category, lines, units, revenue``.
+
+    ``level`` names the subset, ``all`` for the grand total, which tells a subtotal's NULL from that of
+    lines without the value. Lines are summed by all four first, so that only those sums are copied to
+    the sixteen levels.
+    """
+    by = ["month", "region", "rep_name", "category"]
+    finest = fact.groupBy(*by).agg(F.count(F.lit(1)).alias("lines"), F.sum("qty").alias("units"),
+                                   F.sum("revenue").alias("revenue"))
+    level = F.concat_ws(", ", *[F.when(F.grouping(c) == 0, c) for c in by])
+    return finest.cube(*by).agg(
+        level.alias("level"), F.sum("lines").alias("lines"), F.sum("units").cast("long").alias("units"),
+        F.sum("revenue").cast("decimal(18,2)").alias("revenue")
+    ).select(F.when(F.col("level") == "", "all").otherwise(F.col("level")).alias("level"), *by,
+             "lines", "units", "revenue")
+
+
+#: Size of the invoice sketches: their ranks are off by about 0.1 % (one standard deviation).
+SKETCH_SIZE = 2048
+
+
+def invoice_sketches(fact: DataFrame) -> DataFrame:
+    """``book, month, invoices, sketch``: how many invoices have a value, and a quantile sketch of the
+    values in cents. Sketches of any months and books can be merged."""
+    values = fact.where(F.col("invoice").isNotNull()).groupBy(*KEYS, "invoice").agg(
+        F.sum("revenue").alias("value")).where(F.col("value").isNotNull())
+    return values.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("invoices"), F.kll_sketch_agg_bigint(
+        (F.col("value") * 100).cast("long"), SKETCH_SIZE).alias("sketch"))
+
+
+def invoice_spread(sketches: DataFrame) -> DataFrame:
+    """Median and 90th percentile of invoice values: ``book, period, invoices, median, p90``.
+
+    ``period`` is a month or a year, and ``book`` NULL for all books. Everything comes from the monthly
+    sketches of ``invoice_sketches``.
+    """
+    year = F.substring("month", 1, 4)
+    groups = F.array(*[F.struct(book.alias("of"), period.alias("period"))
+                       for book in (F.col("book"), F.lit(None).cast("string")) for period in (F.col("month"), year)])
+    merged = sketches.select("invoices", "sketch", F.inline(groups)).groupBy("of", "period").agg(
+        F.sum("invoices").alias("invoices"), F.kll_merge_agg_bigint("sketch", SKETCH_SIZE).alias("sketch"))
+    at = lambda rank: (F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)).cast("decimal(20,0)") / 100) \
+        .cast("decimal(18,2)")
+    return merged.select(F.col("of").alias("book"), "period", "invoices", at(0.5).alias("median"), at(0.9).alias("p90"))

@@ -5,7 +5,7 @@ A line is priced at the window containing its sale date; the old workbook instea
 first price of each code for every sale, which is what reconciliation has to replay.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -45,31 +45,51 @@ def validity_windows(
     return versions.withColumn("effective_to", F.lead(start).over(ordered))
 
 
+def _bin(date: Column, days: int) -> Column:
+    return F.floor(F.unix_date(date) / days)
+
+
+def in_bins(windows: DataFrame, days: int, last_bin: Column) -> DataFrame:
+    """``windows`` once for each stretch of ``days`` days that they touch, numbered ``bin``.
+
+    ``last_bin`` is the stretch in which the last of all windows starts. Nothing changes after it, so
+    it stands for all later ones too. Empty windows have no row.
+    """
+    live = windows.where(F.col("effective_to").isNull() | (F.col("effective_to") > F.col("effective_from")))
+    end = F.least(_bin(F.date_sub("effective_to", 1), days), last_bin)
+    return live.withColumn("bin", F.explode(F.sequence(_bin(F.col("effective_from"), days), end)))
+
+
 def join_in_force(
     facts: DataFrame,
     windows: DataFrame,
     key: str = "product_code",
     at: str = "sale_date",
     columns: tuple[str, ...] = ("product_name", "category", "unit_price"),
+    days: int = 32,
 ) -> DataFrame:
     """Left range join: each fact gets the window of its key containing ``at``, or NULLs.
 
-    Planned as an equi-join on the key with the range as a residual condition, so Spark
-    broadcasts the windows when they are small and otherwise sorts both sides by key; never
-    a nested loop.
+    The windows are cut into bins of ``days`` days and joined on key and bin, with the range as a
+    residual condition. So a fact meets only the versions of its own few weeks, however long its
+    key's history is. Spark broadcasts the bins when they are small and otherwise sorts both sides
+    by key and bin; never a nested loop.
     """
-    w = windows.select(
+    last_bin = windows.agg(F.max(_bin(F.col("effective_from"), days))).scalar()
+    w = in_bins(windows, days, last_bin).select(
         F.col(key).alias("_w_key"),
+        F.col("bin").alias("_w_bin"),
         F.col("effective_from").alias("_w_from"),
         F.col("effective_to").alias("_w_to"),
         *[F.col(c).alias(f"_w_{c}") for c in columns],
     )
     cond = (
         (F.col(key) == F.col("_w_key"))
+        & (F.col("_bin") == F.col("_w_bin"))
         & (F.col(at) >= F.col("_w_from"))
         & (F.col("_w_to").isNull() | (F.col(at) < F.col("_w_to")))
     )
-    joined = facts.join(w, cond, "left")
+    joined = facts.withColumn("_bin", F.least(_bin(F.col(at), days), last_bin)).join(w, cond, "left")
     return joined.select(
         *facts.columns, *[F.col(f"_w_{c}").alias(c) for c in columns]
     )

@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesrecon.functions import blank_to_null, cell, iso_date, strip_space, whole_number
+from salesrecon.functions import blank_to_null, cell, iso_date, plain_number, strip_space, whole_number
 from salesrecon.sources.drops import DROP_NAME, drop_records
 from salesrecon.sources.workbook import EXPORT_HEADER, workbook_lookup_scan, workbook_tabs_scan
 
@@ -122,6 +122,7 @@ def annotate_rows(rows: DataFrame) -> DataFrame:
         F.size(cells).alias("n_cells"),
         iso_date(strip_space(cell(cells, 1))).alias("sale_date"),
         whole_number(strip_space(cell(cells, 5))).alias("qty"),
+        plain_number(strip_space(cell(cells, 5))).alias("quantity"),
         *[
             blank_to_null(strip_space(cell(cells, i))).alias(name)
             for i, name in ((2, "invoice"), (3, "customer"), (4, "product_code"), (6, "rep_code"))
@@ -347,6 +348,16 @@ class Validation:
             )
         )
 
+    def refused_lines(self) -> DataFrame:
+        """The lines behind ``row_rejects``, with their rule and what their cells say. ``quantity`` is
+        the number in the Qty cell, whole or not."""
+        return (
+            self._judged_lines()
+            .where(F.col("row_rule").isNotNull() & F.col("file_rule").isNull())
+            .select(*[F.col("row_no").alias(c) if c == "source_row" else c for c in LINE_COLUMNS],
+                    "quantity", F.col("row_rule").alias("rule"))
+        )
+
     def head_office_rejects(self) -> DataFrame:
         products = workbook_lookup_scan(self.master_rows).where(F.col("kind") == "product")
         where = F.concat(F.lit("Products row "), F.col("source_row").cast("string"))

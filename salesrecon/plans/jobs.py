@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from salesrecon.operators import report as reports
 from salesrecon.operators import summary as summaries
-from salesrecon.operators import temporal, validate
-from salesrecon.operators import reconcile
+from salesrecon.operators import dedupe, quality, reconcile, temporal, unexplained, validate
 from salesrecon.plans import close, release
+from salesrecon.plans.incremental import LineStore
 from salesrecon.plans.pipeline import SalesPipeline
 from salesrecon.plans.publish import new_run, publish, published_table, write_table
 from salesrecon.session import shared_folder
@@ -81,8 +81,14 @@ def row_provenance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reported_summary_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """book, label, measure, num, text of every branch's Summary tab."""
-    return workbook.reported_summary_scan(tables.read_table(spark, folder, "tab_rows"))
+    """book, label, measure, num, text of every branch's Summary tab. Workbooks whose tab cannot be
+    read are stored as rejects of a new run."""
+    tab_rows = tables.read_table(spark, folder, "tab_rows")
+    root = _root(spark, "reported_summary_scan")
+    run = new_run(root)
+    write_table(workbook.summary_rejects(tab_rows), f"{run}/summary_rejects")
+    publish(spark, root, run)
+    return workbook.reported_summary_scan(tab_rows)
 
 
 def summary_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,6 +182,15 @@ def raw_load(spark: SparkSession, folder: str) -> DataFrame:
     return loaded.lines.select(*validate.LINE_COLUMNS)
 
 
+def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """change, then the columns of an accepted line: the lines that the exports in ``resent_drops``
+    add and remove when they are taken in after a load of all others."""
+    inputs = tables.read_inputs(spark, folder)
+    store = LineStore(spark, new_run(_root(spark, "incremental_load")))
+    store.load(inputs.tab_rows, inputs.drop_files)
+    return store.load(inputs.tab_rows, inputs.drop_files, tables.read_table(spark, folder, "resent_drops"))
+
+
 # Staging
 
 
@@ -210,6 +225,13 @@ def flag_repeats(spark: SparkSession, folder: str) -> DataFrame:
         *validate.LINE_COLUMNS, "line_key", "is_repeat_paste")
 
 
+def pasted_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """book, month, source, first_row, last_row, lines, copied_first, copied_last, revenue_effect of
+    each block of lines that was pasted twice."""
+    pipe = _pipe(spark, folder)
+    return dedupe.pasted_blocks(pipe.flagged, pipe.first_prices)
+
+
 def real_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The first copy of every line, with line_key."""
     return _pipe(spark, folder).real.select(*validate.LINE_COLUMNS, "line_key")
@@ -281,6 +303,14 @@ def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
     return _pipe(spark, folder).check_relationships()
 
 
+def code_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """relation, code, suggestion, edits, lines: the known codes nearest to each unknown one."""
+    pipe = _pipe(spark, folder)
+    known = pipe.windows.select(F.lit("product").alias("relation"), F.col("product_code").alias("code")).unionByName(
+        pipe.reps.select(F.lit("rep").alias("relation"), F.col("rep_code").alias("code")))
+    return quality.code_suggestions(pipe.check_relationships(), known)
+
+
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
     """source_row, rep_code, region of reps outside North, South and Central."""
     return _pipe(spark, folder).check_accepted_values()
@@ -371,6 +401,21 @@ def approx_invoice_count(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.approx_invoice_count(_pipe(spark, folder).fact)
 
 
+def revenue_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """level, month, region, rep_name, category, lines, units, revenue at all sixteen levels."""
+    return summaries.revenue_breakdown(_pipe(spark, folder).fact)
+
+
+def invoice_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """book, period, invoices, median, p90 by month and year, for each branch and for all; the
+    monthly sketches behind them are stored as a new run."""
+    root = _root(spark, "invoice_spread")
+    run = new_run(root)
+    sketches = write_table(summaries.invoice_sketches(_pipe(spark, folder).fact), f"{run}/sketches")
+    publish(spark, root, run)
+    return summaries.invoice_spread(sketches)
+
+
 def build_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Store fact, summary and check results in a new run, published only when every
     check passes; returns the stored summary."""
@@ -454,6 +499,17 @@ def month_status(spark: SparkSession, folder: str) -> DataFrame:
     return _pipe(spark, folder).statuses
 
 
+def unexplained_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """book, month, unexplained, refused, miscased, unpriced, doubled, rest."""
+    return _pipe(spark, folder).unexplained_causes
+
+
+def unexplained_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    """book, month, invoice, second_invoice, kind, rest: invoices whose value fits the rest."""
+    pipe = _pipe(spark, folder)
+    return unexplained.unexplained_invoices(pipe.unexplained_causes, pipe.legacy_priced)
+
+
 def missing_months(spark: SparkSession, folder: str) -> DataFrame:
     """book, label, reported_revenue of reported months not recomputed."""
     pipe = _pipe(spark, folder)

@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesrecon.operators import dedupe, quality, reconcile, temporal
+from salesrecon.operators import dedupe, quality, reconcile, temporal, unexplained
 from salesrecon.operators import summary as summaries
 from salesrecon.operators.validate import Validation
 from salesrecon.plans.publish import write_table
@@ -246,6 +246,12 @@ class SalesPipeline:
         return self._stage(reconcile.month_status(self.aligned, self.gaps, self.causes),
                            "statuses")
 
+    @cached_property
+    def unexplained_causes(self) -> DataFrame:
+        return self._stage(unexplained.unexplained_causes(
+            self.statuses, self.reported, self.validation.refused_lines(), self.flagged, self.fact,
+            self.first_prices, self.reps), "unexplained")
+
     @cached_property
     def legacy_summary(self) -> DataFrame:
         return summaries.legacy_summary(self.legacy_priced, self.first_reps)
@@ -271,7 +277,7 @@ class SalesPipeline:
 
 # Results that depend on the reported Summary.
 _REPORTED_DEPENDENT = {"reported", "aligned", "diffs", "gaps", "causes", "statuses",
-                       "_replayed"}
+                       "unexplained_causes", "_replayed"}
 
 
 def _with_zero(counts: DataFrame, expected: list[tuple[str, str]], check: str) -> DataFrame:

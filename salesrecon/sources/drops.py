@@ -97,6 +97,12 @@ def _csv_only(drop_files: DataFrame) -> DataFrame:
     return drop_files.where(F.col("path").endswith(".csv"))
 
 
+def csv_files(drop_files: DataFrame) -> DataFrame:
+    """The ``.csv`` drops with their ``book`` and ``source``, the file name."""
+    return _csv_only(drop_files).select(
+        "*", _book(F.col("path")).alias("book"), _file(F.col("path")).alias("source"))
+
+
 def drop_records(drop_files: DataFrame) -> DataFrame:
     """Decode and split every ``.csv`` drop; other files are not drops.
 
