@@ -1,25 +1,32 @@
-"""Ingest monthly drops as a stream of arriving files.
-
-Files land in a folder, as exports (``binaryFile``) or as drop rows in Parquet, and Spark's
-file stream source hands them over in arrival order, a few per micro-batch, remembering in
-its checkpoint which files it has committed. Each micro-batch runs ``DropStream.process``:
-
-1. validate the batch's files; store their candidate lines (lines passing the file and row
-   rules), their rejects and, last, the files themselves under ``batch=<id>``;
-2. recompute the repeat flags of every branch month that a file of the batch is for;
-3. recompute the monthly summary of every book that a file of the batch is from.
-
-Of all copies of a file, the one modified last counts, and nothing of the others: neither
-lines nor rejects. Readers take, per branch month or book, what its latest batch stored, and
-apply the overlap rule across all sources. So results depend neither on arrival order nor on
-batch boundaries. Writes replace the batch's own folder, so a batch replayed after a restart
-leaves exactly what one run leaves.
+"""Ingest monthly drops as a stream of arriving files, and keep every branch month up to date.
+
+Two streams run one after the other or side by side. The first takes in files that land in a folder,
+as exports (``binaryFile``) or as drop rows in Parquet. ``DropStream.process`` validates each
+micro-batch and stores its rejects, its file list and its ``arrivals``: one row per file with the lines
+that pass the file and row rules.
+
+The second reads the arrivals and keeps, in Spark's state store, each branch month's exports with
+their lines. Of all copies of a file the one modified last counts. A month that more than one export
+has lines for is refused whole. Whenever an export changes a month, its lines come out of the state,
+and only that month's repeat flags and summary are computed and stored anew. So a batch costs what it
+brings, however much has arrived before. An export is read, kept and compared whole; that is bounded, as
+a file fits the task that decodes it and a sheet has about a million rows.
+
+Readers take what was stored last for each month. Results depend neither on arrival order nor on
+batch boundaries, and a batch that is replayed after a restart leaves exactly what one run leaves.
 """
 
+import json
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from salesrecon.operators import dedupe
 from salesrecon.operators.summary import SUMMARY_COLUMNS
@@ -29,19 +36,24 @@ from salesrecon.plans.publish import write_table
 from salesrecon.sources.drops import drop_sources, latest_files
 from salesrecon.sources.tables import Inputs
 
+# The state function runs in executor Python workers, which need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DROP_SCHEMA = "path string, modified_at timestamp, length long, content binary"
 CELL_SCHEMA = (
     "workbook string, sheet string, row_no int, kinds string, cells array<string>, "
     "saved_at timestamp"
 )
 
-# Stored lines are dealt into this many folders a batch, by a hash of the book.
-BUCKETS = 64
-LINES = Validation.line_schema() + ", batch int, bucket int"
 FILES = "book string, source string, month string, modified_at timestamp, batch int"
 REJECTS = "book string, source string, source_row int, rule string, message string, batch int"
+FLAG_COLUMNS = ["book", "month", "source", "source_row", "line_key", "is_repeat_paste"]
 FLAGS = ("book string, month string, source string, source_row int, line_key string, "
          "is_repeat_paste boolean, batch int")
+# An export's lines travel as JSON text, so that the state store's Python code need not read them.
+CONTENT = "array<struct<" + Validation.line_schema().replace(" ", ":").replace(",:", ",") + ">>"
+ARRIVALS = "book string, month string, source string, version string, lines string, batch int"
+MONTHS = "book string, month string, lines string, batch int"
 
 
 def read_drop_stream(spark: SparkSession, landing: str, fmt: str = "parquet",
@@ -66,19 +78,21 @@ def read_drop_stream(spark: SparkSession, landing: str, fmt: str = "parquet",
     return reader.schema(DROP_SCHEMA).parquet(landing)
 
 
-def _bucket(book: Column) -> Column:
-    return F.pmod(F.xxhash64(book), F.lit(BUCKETS)).cast("int")
-
-
-def _single_source(lines: DataFrame) -> DataFrame:
-    """Lines of branch months delivered by exactly one source (the overlap rule)."""
-    sources = lines.groupBy("book", "month").agg(F.count_distinct("source").alias("_n"))
-    return lines.join(sources.where(F.col("_n") == 1).drop("_n"), ["book", "month"],
-                      "left_semi")
+def month_lines(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take exports of one branch month into its state; gives the month's accepted lines."""
+    exports = json.loads(state.get[0]) if state.exists else {}
+    for frame in arrivals:
+        for source, version, lines in zip(frame["source"], frame["version"], frame["lines"]):
+            if source not in exports or version >= exports[source][0]:
+                exports[source] = (version, lines)
+    state.update((json.dumps(exports),))
+    delivered = [lines for _, lines in exports.values() if lines != "[]"]
+    yield pd.DataFrame({"book": [key[0]], "month": [key[1]],
+                        "lines": delivered if len(delivered) == 1 else ["[]"]})
 
 
 class DropStream:
-    """Incremental drop ingest, repeat flags and branch summaries under ``out``.
+    """Drop ingest, repeat flags and branch summaries under ``out``.
 
     ``tab_rows`` and ``master_rows`` are the branch workbooks and the head-office rows, read
     as fixed tables; without them only ingest and flags are kept.
@@ -106,10 +120,8 @@ class DropStream:
 
     # running
     def start(self, drops: DataFrame, checkpoint: str) -> StreamingQuery:
-        """Start processing ``drops``; ``checkpoint`` is where Spark keeps its progress, so a
-        restarted query resumes after the last committed batch."""
-        if self.with_summary and self._read("prepared", "id long").isEmpty():
-            self._prepare_workbook_lines()
+        """Take in the ``drops`` that have landed; ``checkpoint`` is where Spark keeps its progress, so
+        a restarted query resumes after the last committed batch."""
         return (
             drops.writeStream.foreachBatch(self.process)
             .option("checkpointLocation", checkpoint)
@@ -117,17 +129,40 @@ class DropStream:
             .start()
         )
 
+    def follow(self) -> StreamingQuery:
+        """Bring flags and summaries up to date with all files taken in so far. For long histories
+        let the session keep state in RocksDB (``spark.sql.streaming.stateStore.providerClass``)."""
+        if self._read("prepared", "id long").isEmpty():
+            self._prepare_workbook_lines()
+        months = (
+            self.spark.readStream.schema(ARRIVALS).parquet(self._path("arrivals"))
+            .groupBy("book", "month")
+            .applyInPandasWithState(month_lines, "book string, month string, lines string", "exports string",
+                                    "update", GroupStateTimeout.NoTimeout)
+        )
+        return (
+            months.writeStream.outputMode("update").foreachBatch(self.store_months)
+            .option("checkpointLocation", f"{self.out}/progress")
+            .trigger(availableNow=True)
+            .start()
+        )
+
     def _prepare_workbook_lines(self) -> None:
-        """Candidate lines of the workbook tabs (the fixed side), stored once, and every
-        book's summary from them as batch -1. The marker comes last, so that a preparation
-        that was stopped is made again."""
+        """The workbook tabs as the first arrivals. The marker comes last, so that a preparation that
+        was stopped is made again."""
         empty = self.spark.createDataFrame([], DROP_SCHEMA)
         lines = Validation(self.tab_rows, empty, self.master_rows).lines_before_overlap()
-        stored = write_table(lines.withColumn("bucket", _bucket(F.col("book"))),
-                             self._path("tab_lines", -1), ["bucket"])
-        write_table(self._summarize(stored.select(*LINE_COLUMNS)), self._path("summary", -1))
+        tabs = lines.select("book", "source", "month", F.lit(None).cast("timestamp").alias("modified_at")).distinct()
+        write_table(self._arrivals(tabs, lines, -1), self._path("arrivals", -1))
         write_table(self.spark.range(1), self._path("prepared"))
 
+    def _arrivals(self, files: DataFrame, lines: DataFrame, batch_id: int) -> DataFrame:
+        """One row per export named after a month, with its lines; later versions sort last."""
+        content = lines.groupBy("book", "source").agg(F.to_json(F.collect_list(F.struct(*LINE_COLUMNS))).alias("lines"))
+        version = F.concat_ws(" ", F.date_format("modified_at", "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit(f"{batch_id:012}"))
+        return files.where(F.col("month").isNotNull()).join(content, ["book", "source"], "left").select(
+            "book", "month", "source", version.alias("version"), F.coalesce("lines", F.lit("[]")).alias("lines"))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """One micro-batch of arrived drop files."""
         empty = self.spark.createDataFrame([], CELL_SCHEMA)
@@ -137,54 +172,45 @@ class DropStream:
                        materialize=lambda df, name: write_table(df, f"{work}/{name}"))
         rejects = v.file_rejects().where(F.col("rule") != "overlap").unionByName(v.row_rejects())
         write_table(rejects, self._path("rejects", batch_id))
-        write_table(v.lines_before_overlap().withColumn("bucket", _bucket(F.col("book"))),
-                    self._path("lines", batch_id), ["bucket"])
         files = write_table(drop_sources(batch), self._path("files", batch_id))
-        # At most BUCKETS numbers: the folders that the batch's books are in.
-        buckets = [r[0] for r in files.select(_bucket(F.col("book"))).distinct().collect()]
-        lines = self._current(self._read("lines", LINES).where(F.col("bucket").isin(buckets)))
-        months = lines.join(files, ["book", "month"], "left_semi").select(*LINE_COLUMNS)
-        flags = dedupe.flag_repeats(dedupe.line_fingerprint(months)).select(
-            "book", "month", "source", "source_row", "line_key", "is_repeat_paste")
+        write_table(self._arrivals(files, v.lines_before_overlap(), batch_id), self._path("arrivals", batch_id))
+
+    def store_months(self, months: DataFrame, batch_id: int) -> None:
+        """Store the lines, flags and summaries of the branch months that have changed."""
+        lines = self._lines(write_table(months, self._path("months", batch_id)))
+        flags = dedupe.flag_repeats(dedupe.line_fingerprint(lines)).select(*FLAG_COLUMNS)
         write_table(flags, self._path("flags", batch_id))
         if self.with_summary:
-            tabs = self._read("tab_lines", LINES).where(F.col("bucket").isin(buckets))
-            every = tabs.select(*LINE_COLUMNS).unionByName(lines.select(*LINE_COLUMNS))
-            write_table(self._summarize(every.join(files, "book", "left_semi")),
-                        self._path("summary", batch_id))
+            inputs = Inputs(self.tab_rows, self.master_rows, self.spark.createDataFrame([], DROP_SCHEMA))
+            summary = SalesPipeline(inputs, lines=lines).summary.select(*SUMMARY_COLUMNS)
+            write_table(summary, self._path("summary", batch_id))
 
-    def _current(self, df: DataFrame) -> DataFrame:
-        """The rows of ``df`` that come from the copy of their file that counts."""
-        copies = self._read("files", FILES).groupBy("book", "source").agg(
-            F.max(F.struct("modified_at", "batch")).alias("last"))
-        return df.join(copies.select("book", "source", F.col("last.batch").alias("batch")),
-                       ["book", "source", "batch"], "left_semi")
+    # results
+    def _lines(self, months: DataFrame) -> DataFrame:
+        return months.select(F.inline(F.from_json("lines", CONTENT))).select(*LINE_COLUMNS)
 
-    def _summarize(self, lines: DataFrame) -> DataFrame:
-        inputs = Inputs(self.tab_rows, self.master_rows, self.spark.createDataFrame([], DROP_SCHEMA))
-        return SalesPipeline(inputs, lines=_single_source(lines)).summary.select(*SUMMARY_COLUMNS)
+    def _latest(self, df: DataFrame) -> DataFrame:
+        """The rows of ``df`` that were stored last for their branch month."""
+        last = self._read("months", MONTHS).groupBy("book", "month").agg(F.max("batch").alias("batch"))
+        return df.join(last, ["book", "month", "batch"], "left_semi")
 
-    # results
     def accepted_lines(self) -> DataFrame:
-        """Accepted drop lines, with the overlap rule applied among the drops of each book."""
-        return _single_source(self._current(self._read("lines", LINES)).select(*LINE_COLUMNS))
+        """Accepted lines of the drops."""
+        return self._lines(self._latest(self._read("months", MONTHS))).where(F.col("source").endswith(".csv"))
 
     def rejects(self) -> DataFrame:
         """Rejects of every file that counts."""
-        return self._current(self._read("rejects", REJECTS)).select(*REJECT_COLUMNS)
+        copies = self._read("files", FILES).groupBy("book", "source").agg(
+            F.max(F.struct("modified_at", "batch")).alias("last"))
+        return self._read("rejects", REJECTS).join(
+            copies.select("book", "source", F.col("last.batch").alias("batch")),
+            ["book", "source", "batch"], "left_semi").select(*REJECT_COLUMNS)
 
     def repeat_flags(self) -> DataFrame:
-        """``book, month, source, source_row, line_key, is_repeat_paste`` of accepted lines."""
-        latest = self._read("files", FILES).groupBy("book", "month").agg(F.max("batch").alias("batch"))
-        flags = self._read("flags", FLAGS).join(latest, ["book", "month", "batch"], "left_semi")
-        accepted = self.accepted_lines().select("book", "source", "source_row")
-        return flags.join(accepted, ["book", "source", "source_row"], "left_semi").select(
-            "book", "month", "source", "source_row", "line_key", "is_repeat_paste")
+        """``book, month, source, source_row, line_key, is_repeat_paste`` of the drops' accepted lines."""
+        return self._latest(self._read("flags", FLAGS)).where(F.col("source").endswith(".csv")).select(*FLAG_COLUMNS)
 
     def summaries(self) -> DataFrame:
-        """Branch monthly summaries: of each book, those of the latest batch with a file of it,
-        else those of its workbook alone."""
+        """The summary of every branch month, workbooks included."""
         summary = self.spark.read.parquet(self._path("summary"))
-        latest = self._read("files", FILES).groupBy("book").agg(F.max("batch").alias("last"))
-        return summary.join(latest, "book", "left").where(
-            F.col("batch") == F.coalesce("last", F.lit(-1))).select(*SUMMARY_COLUMNS)
+        return self._latest(summary).select(*SUMMARY_COLUMNS)

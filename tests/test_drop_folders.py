@@ -52,6 +52,7 @@ def test_exports_landing_as_a_stream(spark):
     stream.start(read_drop_stream(spark, landing, fmt="binaryFile"), checkpoint).awaitTermination()
     write_exports(local(landing), {"BK-000001/2024-08.csv": HEADER + "2024-08-01,I9,Deli,A,1,R1\n"})
     stream.start(read_drop_stream(spark, landing, fmt="binaryFile"), checkpoint).awaitTermination()
+    stream.follow().awaitTermination()
     lines = sorted((r.month, r.source_row) for r in stream.accepted_lines().collect())
     assert lines == [("2024-07", 2), ("2024-07", 3), ("2024-08", 2)]
     flags = {(r.month, r.source_row): r.is_repeat_paste for r in stream.repeat_flags().collect()}

@@ -29,11 +29,11 @@ def stream(spark):
             row("Raw - 2023-10", 1, *HEAD.split(","), workbook="ledgers/B2.xlsx")]
     s = DropStream(spark, new_run(f"{shared_folder(spark)}/tests/streams"),
                    spark.createDataFrame(tabs, TAB_SCHEMA), spark.createDataFrame(MASTER, TAB_SCHEMA))
-    s._prepare_workbook_lines()
     return s
 
 
 def state(stream):
+    stream.follow().awaitTermination()
     return (sorted((r.book, r.source_row) for r in stream.accepted_lines().collect()),
             sorted((r.book, r.source_row, r.rule) for r in stream.rejects().collect()),
             sorted((r.source_row, r.is_repeat_paste) for r in stream.repeat_flags().collect()),
@@ -67,9 +67,9 @@ def test_a_first_batch_without_valid_lines(spark, stream):
 
 def test_a_stopped_preparation_is_made_again(spark, stream, monkeypatch):
     again = DropStream(spark, new_run(f"{shared_folder(spark)}/tests/streams"), stream.tab_rows, stream.master_rows)
-    monkeypatch.setattr(again, "_summarize", lambda lines: 1 / 0)
+    monkeypatch.setattr(spark, "range", lambda _: 1 / 0)  # the last step
     with pytest.raises(ZeroDivisionError):
-        again._prepare_workbook_lines()
+        again.follow()
     monkeypatch.undo()
     landing = new_run(f"{shared_folder(spark)}/tests/landing")
     batch(spark, ("B1", "2023-11.csv", 1, FULL)).write.parquet(landing)
