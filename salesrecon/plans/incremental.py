@@ -11,6 +11,7 @@ the older runs for all others. It counts only once it is published at its end, s
 stopped is simply repeated.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,7 +46,7 @@ def _tabs(tab_rows: DataFrame) -> DataFrame:
         .withColumn("source", F.col("sheet"))
 
 
-def _files(deliveries: tuple[DataFrame, ...]) -> DataFrame:
+def delivered_files(deliveries: Sequence[DataFrame]) -> DataFrame:
     """The files of all deliveries with their ``version``, which grows with the time of change and
     then with the delivery."""
     every = [csv_files(files).withColumn("version", F.concat_ws(
@@ -61,7 +62,7 @@ def export_sources(tab_rows: DataFrame, *deliveries: DataFrame) -> DataFrame:
     counts, on a tie that of the later delivery. File contents and cells are not read.
     """
     tabs = _tabs(tab_rows).groupBy("book", "source").agg(F.max("saved_at").cast("string").alias("version"))
-    files = _files(deliveries).groupBy("book", "source").agg(F.max("version").alias("version"))
+    files = delivered_files(deliveries).groupBy("book", "source").agg(F.max("version").alias("version"))
     return tabs.unionByName(files).select("book", "source", _unit(F.col("source")).alias("unit"), "version")
 
 
@@ -77,7 +78,7 @@ def exports_of(units: DataFrame, sources: DataFrame, tab_rows: DataFrame, *deliv
     """The tab rows and files of all exports in ``sources`` that belong to ``units``."""
     wanted = sources.join(units, ["book", "unit"], "left_semi")
     tabs = _tabs(tab_rows).join(wanted, ["book", "source"], "left_semi").select(*tab_rows.columns)
-    files = _files(deliveries).join(wanted, ["book", "source", "version"], "left_semi")
+    files = delivered_files(deliveries).join(wanted, ["book", "source", "version"], "left_semi")
     return tabs, files.select("path", "modified_at", "length", "content")
 
 

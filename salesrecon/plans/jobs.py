@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from salesrecon.operators import report as reports
 from salesrecon.operators import summary as summaries
 from salesrecon.operators import dedupe, quality, reconcile, temporal, unexplained, validate
-from salesrecon.plans import close, release
+from salesrecon.plans import close, history, release
 from salesrecon.plans.incremental import LineStore
 from salesrecon.plans.pipeline import SalesPipeline
 from salesrecon.plans.publish import new_run, publish, published_table, write_table
@@ -450,6 +450,19 @@ def restate_months(spark: SparkSession, folder: str) -> DataFrame:
         tables.read_table(spark, folder, "resent_drops"), _root(spark, "restated"))
 
 
+def summary_history(spark: SparkSession, folder: str) -> DataFrame:
+    """book, month, known_from, known_to, then the measures of the monthly summary: every state that each
+    branch month has had, stored as a new run."""
+    inputs = tables.read_inputs(spark, folder)
+    root = _root(spark, "summary_history")
+    run = new_run(root)
+    states = history.summary_history(inputs, [inputs.drop_files, tables.read_table(spark, folder, "resent_drops")],
+                                     f"{run}.staging")
+    stored = write_table(states, f"{run}/summary_history")
+    publish(spark, root, run)
+    return stored
+
+
 def marts_materialize(spark: SparkSession, folder: str) -> DataFrame:
     """The summary as read back from storage after building the marts."""
     return build_marts(spark, folder)
