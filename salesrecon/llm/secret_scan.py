@@ -8,6 +8,7 @@ against all documents.
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from re import _constants as node
 from re import _parser as parser
@@ -119,6 +120,33 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
         F.collect_set("kind").alias("kinds"))
 
 
+#: Values that are merged at a time when running through an array, and characters of a text's blocks.
+RUN, BLOCK = 256, 2048
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once, also where ``use`` needs it for every element."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """What all integers before each place of an array merge to, from 0 on.
+
+    Whole runs of values are merged first, so that a place needs only the runs before its own and what
+    its own run has before it.
+    """
+    fold = lambda part: F.aggregate(part, F.lit(0), merge)
+    run = lambda i: F.floor(i / RUN).cast("int")
+
+    def each(v: Column) -> Column:
+        runs = F.transform(F.sequence(F.lit(0), run(F.size(v))), lambda j: fold(F.slice(v, j * RUN + 1, F.lit(RUN))))
+        before = bound(runs, lambda r: F.transform(r, lambda _, j: fold(F.slice(r, F.lit(1), j))))
+        return bound(before, lambda start: F.transform(v, lambda _, i: merge(
+            F.get(start, run(i)), fold(F.slice(v, run(i) * RUN + 1, i % RUN)))))
+
+    return bound(values, each)
+
+
 def rule_spans(text: Column, rule: Rule, order: int) -> Column:
     """A rule's matches, leftmost and non-overlapping, as structs ``start, order, end, kind`` in
     code points, end exclusive; too short ones are dropped after matching.
@@ -126,31 +154,33 @@ def rule_spans(text: Column, rule: Rule, order: int) -> Column:
     The text between the matches and the matches themselves add up to the text, which gives the
     places.
     """
-    pattern = F.lit(rule.pattern)
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-    held = F.regexp_extract_all(text, pattern, F.lit(rule.group))
-    between = F.split(text, rule.pattern, -1)
-    length = lambda parts: F.aggregate(parts, F.lit(0), lambda n, x: n + F.length(x))
+    pattern, sizes = F.lit(rule.pattern), lambda parts: F.transform(parts, F.length)
+    parts = F.struct(
+        sizes(F.split(text, rule.pattern, -1)).alias("between"),
+        sizes(F.regexp_extract_all(text, pattern, F.lit(0))).alias("whole"),
+        sizes(F.regexp_extract_all(text, pattern, F.lit(rule.group))).alias("held"))
 
-    def span(whole: Column, i: Column) -> Column:
-        start = length(F.slice(between, 1, i + 1)) + length(F.slice(found, 1, i))
-        long_enough = F.length(F.get(held, i)) >= rule.least
-        return F.when(long_enough, F.struct(
-            start.alias("start"), F.lit(order).alias("order"),
-            (start + F.length(whole)).alias("end"), F.lit(rule.kind).alias("kind")))
+    def spans(p: Column) -> Column:
+        both = F.transform(p["whole"], lambda n, i: n + F.get(p["between"], i))
+        places = F.arrays_zip(running(both, lambda x, y: x + y).alias("at"), p["whole"].alias("whole"),
+                              p["held"].alias("held"), F.slice(p["between"], F.lit(1), F.size(p["whole"])).alias("between"))
+        return F.transform(F.filter(places, lambda m: m["held"] >= rule.least), lambda m: F.struct(
+            (m["at"] + m["between"]).alias("start"), F.lit(order).alias("order"),
+            (m["at"] + m["between"] + m["whole"]).alias("end"), F.lit(rule.kind).alias("kind")))
 
-    return F.filter(F.transform(found, span), lambda x: x.isNotNull())
+    return bound(parts, spans)
 
 
 SPANS = "array<struct<start: int, order: int, end: int, kind: string>>"
 
 
-def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """All columns of ``docs`` and ``secret_spans``: every match, by start and then in the order
+def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES,
+                 name: str = "secret_spans") -> DataFrame:
+    """All columns of ``docs`` and ``secret_spans`` (or another ``name``): every match, by start and then in the order
     of the rules, as structs ``start, order, end, kind``.
 
     A NULL text has none. Repeated rows each get their spans. Columns of ``docs`` named like
-    the helper columns here are kept.
+    the helper columns here are kept, and one of the same name as the result is replaced.
     """
     names = [f"c{k}" for k in range(len(docs.columns))]
     plain = docs.toDF(*names)
@@ -167,28 +197,38 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
              for k, r in enumerate(rules)]
     every = F.array_sort(F.flatten(F.array(*[F.coalesce(s, none) for s in spans])))
     return plain.join(small_side(can), same, "left").select(
-        *[F.col(names[k]).alias(c) for k, c in enumerate(docs.columns)],
-        every.alias("secret_spans"))
+        *[F.col(names[k]).alias(c) for k, c in enumerate(docs.columns) if c != name],
+        every.alias(name))
 
 
 def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by its kind in angle brackets.
 
-    Overlapping matches are replaced together, under the kind of the first.
+    Overlapping matches are replaced together, under the kind of the first. What is kept is cut out of
+    blocks of the text, since a place far behind in a text takes long to find.
     """
-    def cut(state: Column, s: Column) -> Column:
-        at = F.greatest(state["at"], s["end"])
-        kept = F.substring(F.col("text"), state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
-        mark = F.when(s["start"] >= state["at"], F.concat(F.lit("<"), s["kind"], F.lit(">")))
-        return F.struct(F.concat(state["out"], kept, F.coalesce(mark, F.lit(""))).alias("out"),
-                        at.alias("at"))
-
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-    clean = F.aggregate("secret_spans", start, cut, lambda s: F.concat(
-        s["out"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
-    found = find_secrets(docs, rules)
-    return found.withColumn("text", F.when(F.size("secret_spans") > 0, clean)
-                            .otherwise(F.col("text"))).drop("secret_spans")
+    name = "secret_spans" + "_" * max(map(len, docs.columns))  # no column of docs
+
+    def clean(p: Column) -> Column:
+        def cut(start: Column, end: Column) -> Column:
+            first, last = F.floor(start / BLOCK).cast("int"), F.floor(end / BLOCK).cast("int")
+            own = F.array_join(F.slice(p["blocks"], first + 1, last - first + 1), "")
+            return F.when(end > start, F.substring(own, start % BLOCK + 1, end - start)).otherwise("")
+
+        marked = F.transform(F.arrays_zip(p["spans"].alias("span"), p["done"].alias("done")), lambda x: F.concat(
+            cut(x["done"], x["span"]["start"]), F.when(x["span"]["start"] >= x["done"], F.concat(
+                F.lit("<"), x["span"]["kind"], F.lit(">"))).otherwise("")))
+        rest = cut(F.array_max(F.transform(p["spans"], lambda s: s["end"])), p["size"])
+        return F.concat(F.array_join(marked, ""), rest)
+
+    text, spans = F.col("text"), F.col(name)
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.length(text) / BLOCK).cast("int")),
+                         lambda k: F.substring(text, k * BLOCK + 1, F.lit(BLOCK)))
+    parts = F.struct(spans.alias("spans"), running(F.transform(spans, lambda s: s["end"]),
+                                                         lambda x, y: F.greatest(x, y)).alias("done"),
+                     blocks.alias("blocks"), F.length(text).alias("size"))
+    found = find_secrets(docs, rules, name)
+    return found.withColumn("text", F.when(F.size(name) > 0, bound(parts, clean)).otherwise(text)).drop(name)
 
 
 def secrets_report(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
