@@ -313,7 +313,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8,
     link is missed that the bands show.
     """
     signed = staged(text_signatures(docs), "signatures")
-    copies = signed.groupBy("key").agg(F.min("row").alias("text_row"))
+    # Stored first, so that Spark can split the join for a text that very many documents copy.
+    copies = staged(signed.groupBy("key").agg(F.min("row").alias("text_row")), "firsts")
     members = staged(signed.select("row", "key").join(copies, "key").select("row", "text_row"), "copies")
     texts = staged(signed.drop("key").join(
         members.where("row = text_row").select("row"), "row", "left_semi"), "texts")
@@ -351,8 +352,8 @@ def numbered(docs: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``docs`` with one document of each near-duplicate class."""
-    rows = numbered(docs)
-    classes = near_duplicate_classes(rows.select("row", "text"), threshold)
+    """``docs`` with one document of each near-duplicate class, all columns kept."""
+    rows = numbered(docs.select(F.struct("*").alias("doc")))
+    classes = near_duplicate_classes(rows.select("row", F.col("doc.text").alias("text")), threshold)
     dropped = staged(classes.where(~F.col("is_first")).select("row"), "dropped")
-    return rows.join(small_side(dropped), "row", "left_anti").select(*docs.columns)
+    return rows.join(small_side(dropped), "row", "left_anti").select("doc.*")

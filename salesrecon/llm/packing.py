@@ -18,12 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesrecon.llm.shared import small_side, staged
+from salesrecon.llm.shared import staged
 from salesrecon.llm.tokens import encoder
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 PACKED = "doc_id long, piece int, start long, length long, ids_crc32 long, row long, " \
-         "sequence string, offset long, certified boolean, room long"
+         "sequence long, offset long, certified boolean, room long"
 #: Ids handed to Spark at once, in bytes; an Arrow column holds 2 GB at most.
 BATCH_BYTES = 16 << 20
 
@@ -108,20 +108,24 @@ def best_fit(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np
     return where, offset, np.array(free, np.int64)
 
 
-def _pack_groups(pieces: DataFrame, groups: int, size: int, name: str) -> DataFrame:
-    """Deal pieces evenly into ``groups`` and pack each; certified when it meets its bound."""
+def _pack_groups(pieces: DataFrame, groups: int, size: int, turn: int) -> DataFrame:
+    """Deal pieces evenly into ``groups`` and pack each; certified when it meets its bound.
+
+    A sequence's number is made of the turn (up to 7), its group and its place there, so no two
+    sequences share one. That leaves room for 2**35 groups of 2**25 sequences.
+    """
 
     def pack(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("row", kind="stable").reset_index(drop=True)
         lengths = frame["length"].to_numpy(np.int64)
         where, offset, free = best_fit(lengths, size)
-        frame["sequence"] = [f"{name}-{key[0]}-{s}" for s in where]
+        frame["sequence"] = (turn << 60) + (int(key[0]) << 25) + where
         frame["offset"] = offset
         frame["certified"] = len(free) == least_sequences(lengths, size)
         frame["room"] = free[where]
         return frame[[c.split()[0] for c in PACKED.split(", ")]]
 
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("row", F.lit(name)), F.lit(groups)))
+    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("row", F.lit(f"round{turn}")), F.lit(groups)))
     return dealt.groupBy("group").applyInPandas(pack, PACKED)
 
 
@@ -131,7 +135,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 204
 
     Returns one row per piece: ``doc_id, piece, start, length, ids_crc32, sequence_id,
     offset, ids``. A sequence is the ids of its pieces in the order of ``offset``. The ids are
-    stored once and join their places at the end, so packing moves none. ``group_pieces`` is the number of pieces that one task packs, about 50 bytes
+    stored once and move once, when they join their places at the end. Only ``doc_id`` and ``text`` of
+    ``docs`` are read. ``group_pieces`` is the number of pieces that one task packs, about 50 bytes
     each. Repeated rows are packed as documents of their own. Each exchange packs only pieces
     of unfilled sequences, and each has at most half as many groups as the one before it, so
     the last one packs what is left in one go if it fits ``group_pieces``.
@@ -140,7 +145,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 204
                     .withColumn("row", F.monotonically_increasing_id()), "pieces")
     pieces = stored.drop("ids")
     full = pieces.where(F.col("length") == size).select(
-        "*", F.concat(F.lit("full-"), "row").alias("sequence"), F.lit(0).cast("long")
+        "*", (-1 - F.col("row")).alias("sequence"), F.lit(0).cast("long")
         .alias("offset"))
     columns = full.columns
     rest, kept = pieces.where(F.col("length") < size), [full]
@@ -148,7 +153,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 204
     for k in range(max_rounds):
         needed = -(-rest.count() // group_pieces)
         groups = max(needed, 1) if k == 0 else max(needed, groups // 2, 1)
-        packed = staged(_pack_groups(rest, groups, size, f"round{k}"), f"round{k}")
+        packed = staged(_pack_groups(rest, groups, size, k), f"round{k}")
         closed = (F.col("room") == 0) | F.col("certified") & (F.col("room") <= size // 2)
         if groups == 1 or k == max_rounds - 1 or packed.where(~closed).isEmpty():
             kept.append(packed.select(columns))
@@ -159,6 +164,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = 204
     for part in kept[1:]:
         result = result.unionByName(part)
     places = result.select("row", "doc_id", "piece", "start", "length", "ids_crc32",
-                           F.xxhash64("sequence").alias("sequence_id"), "offset")
-    return stored.select("row", "ids").join(small_side(places), "row").select(
+                           F.col("sequence").alias("sequence_id"), "offset")
+    # Merged at every size: a plan that changes with the number of pieces would be hard to budget.
+    return stored.select("row", "ids").join(places.hint("merge"), "row").select(
         *places.columns[1:], "ids")

@@ -141,6 +141,11 @@ def test_stored_documents_keep_one_of_each_class(documents):
     assert all(len(ids & set(g)) == 1 for g in classes_by_hand(rows))
 
 
+def test_an_input_column_named_row_is_kept(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f", 70), (2, "a b c d e f", 70), (3, "g", 90)], DOCS + ", row long")
+    assert sorted(r["row"] for r in without_near_duplicates(docs).collect()) == [70, 90]
+
+
 def test_no_documents_no_classes(spark):
     none = spark.createDataFrame([], DOCS)
     assert near_duplicate_classes(numbered(none)).count() == 0
