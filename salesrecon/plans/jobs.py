@@ -589,10 +589,7 @@ def ordered_output(spark: SparkSession, folder: str) -> DataFrame:
     """pos, book, month, evidence: the checks report's months in order, each with its
     sorted stale-price evidence."""
     pipe = _pipe(spark, folder)
-    report = reports.checks_report(pipe.statuses, pipe.diffs, pipe.causes).select("book", "month")
-    evidence = pipe.causes.where(F.col("kind") == "stale_price").select("book", "month", "evidence")
-    rows = report.join(evidence, ["book", "month"], "left")
-    return reports.numbered(rows, ["book", "month"]).select("pos", "book", "month", "evidence")
+    return reports.ordered_evidence(pipe.statuses, pipe.causes)
 
 
 def monthly_close(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,8 @@ from decimal import Decimal as D
 import pytest
 
 from salesrecon.operators.reconcile import headline
+from salesrecon.operators.report import ordered_evidence, summary_report
+from salesrecon.operators.validate import line_normalize, period_check
 from salesrecon.plans.pipeline import SalesPipeline
 from salesrecon.plans.publish import new_run
 from salesrecon.session import shared_folder
@@ -142,3 +144,29 @@ def test_all_sixteen_checks_pass(pipe):
     gate = pipe.quality_gate().collect()
     assert len(gate) == 16
     assert all(r.failures == 0 and r.passed for r in gate), [r for r in gate if r.failures]
+
+
+def test_the_old_rules_give_the_reported_march(pipe):
+    # Every line at its first price, the repeat included: 8 + 24 + 3 + 24.
+    assert tuple(by_month(pipe.legacy_summary)["2024-03"]) == (
+        "BK-000001", "2024-03", "Mar 2024", D("59.00"), 16, 3, D("19.67"), D("8.00"), D("48.00"), D("3.00"), "Bo")
+
+
+def test_report_has_the_nine_headings(pipe):
+    report = summary_report(pipe.summary)
+    assert report.columns == ["Book", "_month", *SUMMARY]
+    assert tuple(report.where("_month = '2024-03'").first())[2:] == (
+        "Mar 2024", "38.00", "10", "3", "12.67", "8.00", "27.00", "3.00", "Bo")
+
+
+def test_months_come_in_order_with_their_evidence(pipe):
+    assert [tuple(r) for r in ordered_evidence(pipe.statuses, pipe.causes).collect()] == [
+        (1, "BK-000001", "2024-01", None), (2, "BK-000001", "2024-03", ["A Loaf: 6 sold at 4.00 instead of 4.50"]),
+        (3, "BK-000001", "2024-04", None), (4, "BK-000001", "2024-05", None)]
+
+
+def test_lines_of_a_misnamed_export_belong_to_no_month(spark):
+    text = b"Date,Invoice #,Customer,Product Code,Qty,Rep Code\n2024-05-02,I8,Y,A,2,R2\n"
+    rows = SalesPipeline(make_inputs(spark, [], [], [drop("incoming/BK-1/may.csv", text)])).validation.rows
+    (late,) = period_check(rows).collect()
+    assert (late.source, late.source_row, late.month) == ("may.csv", 2, None) and line_normalize(rows).isEmpty()
