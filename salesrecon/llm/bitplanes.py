@@ -119,7 +119,8 @@ def write_token_planes(docs: DataFrame, path: str, tokenizer: str, end_id: int,
         if doc_ids:
             yield segment()
 
-    order = ["doc_id", "text"]
+    # Texts are ordered by a hash, as Spark samples what it ranges by on the driver.
+    order = ["doc_id", F.xxhash64("text")]
     (docs.select(F.col("doc_id").cast("long"), "text")
      .repartitionByRange(*order).sortWithinPartitions(*order)
      .mapInArrow(segments, SEGMENT).write.parquet(path))

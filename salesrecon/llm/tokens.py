@@ -8,9 +8,10 @@ from unicodedata import normalize
 import numpy as np
 
 PIECES = re.compile(r"\s*[^\W_]+|\s*(?:[^\w\s]|_)+[^\W_]*|\s+")
-# What keeps a text from being encoded piece by piece: names of special tokens, and control
-# characters that Python but not the tokenizers' patterns count as white space.
-WHOLE = re.compile(r"<\||[\x1c-\x1f]")
+# What keeps a text from being encoded piece by piece: names of special tokens, control
+# characters that Python but not the tokenizers' patterns count as white space, and the one letter
+# whose lower case ends in a mark, which goes with the punctuation behind it.
+WHOLE = re.compile("<\\||[\x1c-\x1f\u0130]")
 MAX_KEPT = 1_000_000
 
 

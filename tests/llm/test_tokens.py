@@ -20,6 +20,7 @@ ODD_TEXTS = [
     None, "", " ", "\n\n", "a  b\n c\t\td ", "it's  they'll 'S", "x<|endoftext|> y <|startoftext|>",
     "tab\x1cgroup\x1funit !\x1c?", "café CAFÉ ΣΑΣ", "no break　wide   em",
     "́ starts with an accent", "word " * 5000, "\U0001f600 emoji‍", "a\r\nb\rc", "\x85next",
+    "BELED\u0130YES\u0130. \u0130!", "D\u0130YARBAKIR'DA (\u0130L)",
 ]
 
 
