@@ -89,3 +89,27 @@ def unexplained_invoices(causes: DataFrame, legacy_priced: DataFrame) -> DataFra
     pairs = lacking.join(second, ["book", "month", "lack"]).where(F.col("invoice") < F.col("second_invoice"))
     columns = ["book", "month", "invoice", "second_invoice", "kind", "rest"]
     return single.select(*columns).unionByName(pairs.select(*columns))
+
+
+def cutover_readiness(statuses: DataFrame, causes: DataFrame) -> DataFrame:
+    """How far each branch's old Summary and the new figures agree: ``book, compared, matched, explained,
+    traced, open_months, open_gap, clean_months, last_open``.
+
+    ``causes`` are those of ``unexplained_causes``. A month that they explain to the cent is ``traced``; any
+    other unexplained month is open. ``clean_months`` counts the compared months after the last open one: once
+    it is long enough, the branch's workbook can go.
+    """
+    is_open = (F.col("status") == "unexplained") & ~F.coalesce(F.col("rest") == 0, F.lit(False))
+    months = statuses.where(~F.col("is_new")).select("book", "month", "status").join(
+        causes.select("book", "month", "rest"), ["book", "month"], "left").withColumn("is_open", is_open)
+    last = months.where("is_open").groupBy("book").agg(F.max("month").alias("last_open"))
+    gap = F.sum(F.when(F.col("is_open"), F.abs("rest")))
+    return months.join(last, "book", "left").groupBy("book").agg(
+        F.count(F.lit(1)).alias("compared"),
+        F.count_if(F.col("status") == "match").alias("matched"),
+        F.count_if(F.col("status") == "explained").alias("explained"),
+        F.count_if((F.col("status") == "unexplained") & ~F.col("is_open")).alias("traced"),
+        F.count_if("is_open").alias("open_months"),
+        F.coalesce(gap, F.lit(0)).cast("decimal(18,2)").alias("open_gap"),
+        F.count_if(F.col("last_open").isNull() | (F.col("month") > F.col("last_open"))).alias("clean_months"),
+        F.max("last_open").alias("last_open"))

@@ -358,6 +358,15 @@ class Validation:
                     "quantity", F.col("row_rule").alias("rule"))
         )
 
+    def misdated_lines(self) -> DataFrame:
+        """Lines refused only because they are dated outside the month of their source. Sources that
+        are refused whole have none."""
+        return (
+            self._judged_lines()
+            .where((F.col("row_rule") == "period") & F.col("source_rule").isNull())
+            .select(*[F.col("row_no").alias(c) if c == "source_row" else c for c in LINE_COLUMNS])
+        )
+
     def head_office_rejects(self) -> DataFrame:
         products = workbook_lookup_scan(self.master_rows).where(F.col("kind") == "product")
         where = F.concat(F.lit("Products row "), F.col("source_row").cast("string"))

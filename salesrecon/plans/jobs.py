@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from salesrecon.operators import report as reports
 from salesrecon.operators import summary as summaries
-from salesrecon.operators import dedupe, quality, reconcile, temporal, unexplained, validate
+from salesrecon.operators import dedupe, misfiled, quality, reconcile, temporal, unexplained, validate
 from salesrecon.plans import close, history, release
 from salesrecon.plans.incremental import LineStore
 from salesrecon.plans.pipeline import SalesPipeline
@@ -523,6 +523,26 @@ def unexplained_invoices(spark: SparkSession, folder: str) -> DataFrame:
     return unexplained.unexplained_invoices(pipe.unexplained_causes, pipe.legacy_priced)
 
 
+def measure_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """book, month, measure, gap, repeat_effect, price_effect, unexplained of each differing figure."""
+    pipe = _pipe(spark, folder)
+    return reconcile.measure_causes(pipe.diffs, pipe.flagged, pipe.fact, pipe.first_prices, pipe.first_reps)
+
+
+def cutover_readiness(spark: SparkSession, folder: str) -> DataFrame:
+    """book, compared, matched, explained, traced, open_months, open_gap, clean_months, last_open:
+    whether a branch's old workbook can go."""
+    pipe = _pipe(spark, folder)
+    return unexplained.cutover_readiness(pipe.statuses, pipe.unexplained_causes)
+
+
+def misfiled_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """book, source, source_row, filed_month, sale_month, invoice, product_code, qty, revenue, state
+    of each sale pasted into another month's export."""
+    pipe = _pipe(spark, folder)
+    return misfiled.misfiled_lines(pipe.validation.misdated_lines(), pipe.keyed, pipe.windows)
+
+
 def missing_months(spark: SparkSession, folder: str) -> DataFrame:
     """book, label, reported_revenue of reported months not recomputed."""
     pipe = _pipe(spark, folder)
