@@ -39,7 +39,11 @@ def codes(unit: np.ndarray, centre: np.ndarray, projection: np.ndarray) -> np.nd
 
 def search_block(queries: pd.DataFrame, block: pd.DataFrame, centre: np.ndarray,
                  projection: np.ndarray, radius: int, k: int) -> pd.DataFrame:
-    """Each query's ``k`` nearest vectors of one block: ``query_id, vec_id, score``."""
+    """Each query's ``k`` nearest vectors of one block: ``query_id, vec_id, score``.
+
+    A query that retrieves fewer than ``k`` is probed with ever larger radii, until it has ``k`` or all
+    of the block.
+    """
     rows = lambda f: np.stack(f["vector"].to_numpy()).astype(np.float64)
     found = {"query_id": [], "vec_id": [], "score": []}
     if len(queries) and len(block):
@@ -49,14 +53,18 @@ def search_block(queries: pd.DataFrame, block: pd.DataFrame, centre: np.ndarray,
         code = codes(vectors / lengths[:, None], centre, projection)
         order = np.argsort(code, axis=0, kind="stable")
         starts = [np.searchsorted(code[order[:, b], b], np.arange(257)) for b in range(code.shape[1])]
-        near = np.array([x for x in range(256) if x.bit_count() <= radius])
+        near = [np.array([x for x in range(256) if x.bit_count() <= r]) for r in range(9)]
         for query_id, q in zip(queries["vec_id"], asked):
             length = np.sqrt((q * q).sum())
-            hit = np.zeros(len(ids), bool)
-            for b, byte in enumerate(codes(q[None] / length, centre, projection)[0]):
-                for value in near ^ int(byte):
-                    hit[order[starts[b][value]:starts[b][value + 1], b]] = True
-            at = np.flatnonzero(hit & (ids != query_id))
+            own, others = codes(q[None] / length, centre, projection)[0], ids != query_id
+            for values in near[radius:]:
+                hit = np.zeros(len(ids), bool)
+                for b, byte in enumerate(own):
+                    for value in values ^ int(byte):
+                        hit[order[starts[b][value]:starts[b][value + 1], b]] = True
+                at = np.flatnonzero(hit & others)
+                if len(at) >= min(k, others.sum()):
+                    break
             score = (vectors[at] * q).sum(axis=1) / (lengths[at] * length)
             best = np.lexsort((ids[at], -score))[:k]
             found["query_id"] += [query_id] * len(best)
@@ -78,7 +86,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, radius: in
 
     The rotation is learned from at most ``sample_rows`` vectors; every vector is indexed. The
     vectors are dealt into blocks by a hash, each with its index, and batches of queries visit
-    every block, so a value that many vectors share is spread over all blocks.
+    every block, so a value that many vectors share is spread over all blocks. Each block gives
+    every query ``k`` vectors or all it has, so a query has fewer than ``k`` only if there are no more.
     """
     vector = F.col("embedding").cast("array<double>")
     bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))

@@ -191,3 +191,18 @@ def test_odd_vectors(spark):
     assert [tuple(r)[:3] for r in got] == [(50, 1, 2), (50, 2, 3), (50, 3, 7)]
     assert got[0].score == 1.0
     assert nearest_vectors(v.limit(0), F.col("vec_id") % 50 == 0).count() == 0
+
+
+@pytest.mark.parametrize("n", [2, 6, 8, 203])
+def test_every_query_gets_five_or_all(spark, n):
+    # Tight clusters on opposite sides: the queries' own cluster is smaller than five.
+    rng = np.random.default_rng(n)
+    centres = rng.normal(size=(2, 64))
+    rows = [(k, (centres[int(k % 50 != 0 and k > 2)] + 0.01 * rng.normal(size=64)).tolist()) for k in range(n)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for block_rows in (3 if n < 10 else 50, 10_000):
+        got = {}
+        for r in nearest_vectors(vectors, F.col("vec_id") % 50 == 0, block_rows=block_rows).collect():
+            got.setdefault(r.query_id, []).append(r.vec_id)
+        assert got.keys() == {k for k in range(n) if k % 50 == 0}
+        assert all(len(set(found) - {q}) == min(5, n - 1) for q, found in got.items())
