@@ -87,8 +87,8 @@ def notice_prefixes(docs: DataFrame, notices: dict[str, str], threshold: float)
     """The notices' words in the corpus's frequency order, as far as a match must reach.
 
     Returns ``notice, label, n`` (distinct words), ``need`` (words that a match shares),
-    ``tokens``, the ``telling`` ones, ``begins`` (words that can begin a find), and ``token,
-    position`` for the first ``n - need + 1`` words of each notice.
+    ``ranked`` (its words, each with how often the corpus has it), ``tokens``, the ``telling`` ones,
+    ``begins`` (words that can begin a find), and ``token`` for the first ``n - need + 1`` words of each notice.
     Frequencies count all words of all documents.
     """
     table = _notice_table(docs.sparkSession, notices)
@@ -102,25 +102,32 @@ def notice_prefixes(docs: DataFrame, notices: dict[str, str], threshold: float)
     need = F.ceil(F.col("n") * threshold - 1e-9).cast("int")
     telling = F.array_intersect("ranked.token", F.array(*map(F.lit, TELLING)))
     return ranked.select(
-        "notice", "label", "n", need.alias("need"), F.col("ranked.token").alias("tokens"),
+        "notice", "label", "n", need.alias("need"), "ranked", F.col("ranked.token").alias("tokens"),
         telling.alias("telling"), F.concat("ranked.token", F.transform(
             telling, lambda t: F.concat(F.lit("v"), t))).alias("begins"),
-        F.posexplode(F.slice("ranked.token", 1, F.col("n") - need + 1)).alias("position", "token"))
+        F.explode(F.slice("ranked.token", 1, F.col("n") - need + 1)).alias("token"))
 
 
-def notice_matches(texts: DataFrame, prefixes: DataFrame, first_words: list[str]) -> DataFrame:
+def notice_matches(texts: DataFrame, prefixes: DataFrame, first_words: list[str],
+                   ordered: list[str]) -> DataFrame:
     """Texts that hold a notice: ``texts``' columns but ``text``, ``label`` and ``containment``.
 
-    ``first_words`` are all words of ``prefixes``. Prefix filter: the text has one of the
-    notice's. Length filter: it has ``need`` of the notice's words at all. Only then are its
-    lines and stretches looked at. A stretch that holds most begins with a word of the notice.
+    ``first_words`` are all words of ``prefixes``, and ``ordered`` all words of the notices from the
+    rarest on. Prefix filter: the text has one of the notice's first words. Positional filter: from that
+    word on in the order, it has at least ``need`` words of any notices. Length filter: it has ``need``
+    words of this one. Only then are its lines and stretches looked at. A stretch that holds most begins
+    with a word of the notice.
     """
     keys = [c for c in texts.columns if c != "text"]
-    first = F.array(*map(F.lit, first_words)).cast("array<string>")
-    tokens = texts.select(*keys, "text", license_words(F.col("text")).alias("words")).select(
-        "*", F.explode(F.array_intersect("words", first)).alias("token"))
+    words_of = lambda tokens: F.array(*map(F.lit, tokens)).cast("array<string>")
+    known = texts.select(*keys, "text", license_words(F.col("text")).alias("words")).withColumn(
+        "known", F.array_intersect(words_of(ordered), "words"))
+    places = F.transform("known", lambda w, i: F.struct(
+        w.alias("token"), (F.size("known") - i).alias("left")))
+    firsts = F.filter(places, lambda p: F.array_contains(words_of(first_words), p["token"]))
+    tokens = known.select(*keys, "text", "words", F.inline(firsts))
     shared = F.array_intersect("tokens", "words")
-    pairs = tokens.join(small_side(prefixes), "token").where(
+    pairs = tokens.join(small_side(prefixes), "token").where(F.col("left") >= F.col("need")).where(
         (F.size(shared) >= F.col("need")) & (F.get(shared, F.lit(0)) == F.col("token")))
 
     def held(words: Column) -> Column:
@@ -151,6 +158,8 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
     prefixes = staged(notice_prefixes(docs, notices, threshold), "notices")
     # Bounded by the notices' words, not by the documents.
     rare = sorted({r["token"] for r in prefixes.select("token").distinct().collect()})
+    ordered = [r["token"] for r in prefixes.select(F.inline("ranked")).distinct().orderBy(
+        "seen", "token").collect()]
     text = docs.select("doc_id", ascii_lower(F.col("text")).alias("text"))
     words = text.select("doc_id", F.xxhash64("text").alias("text_hash"), "text",
                         license_words(F.col("text")).alias("words"))
@@ -172,7 +181,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
         F.array_max(places).cast("long").alias("last_word"), labels.alias("base"), "text"),
         "scanned")
     texts = stored.select("doc_id", "text_hash", "text").where(F.col("text").isNotNull())
-    by_doc = notice_matches(texts, prefixes, rare).groupBy(
+    by_doc = notice_matches(texts, prefixes, rare, ordered).groupBy(
         F.col("doc_id").alias("in_doc"), F.col("text_hash").alias("in_text")).agg(
         F.collect_set("label").alias("more"), F.max("containment").alias("containment"))
     same = F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("text_hash") == F.col("in_text"))

@@ -27,8 +27,12 @@ def token_planes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Assign all documents to 24 shards by a stable hash of their id."""
-    return shards.shard_documents(read_table(spark, folder, "documents"), 24)
+    """Assign all documents to 24 shards by a stable hash of their id: each one's size (UTF-8 bytes of
+    its text and 8), checksum and place. Key and shard count alone decide, which ``law`` says."""
+    text = F.coalesce(F.encode("text", "UTF-8"), F.lit(b""))
+    return shards.shard_documents(read_table(spark, folder, "documents"), 24).select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"), "shard", "slot", "grown_shard")
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:

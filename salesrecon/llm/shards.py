@@ -48,26 +48,25 @@ def jump_hash(key: Column, shards: int) -> Column:
 def shard_documents(docs: DataFrame, shards: int) -> DataFrame:
     """Assign every document to a shard by its ``doc_id`` and number it there.
 
-    Returns ``doc_id, size`` (UTF-8 bytes of the text and 8; a NULL text has none),
-    ``text_crc32, law`` (``key``: key and shard count alone decide), ``shard, slot`` (0, 1, ...
-    without gaps in each shard) and ``grown_shard`` (with one more shard). Repeated rows share
-    a shard and get slots of their own. Other columns are ignored.
+    Returns all columns of ``docs`` with ``shard``, ``slot`` (0, 1, ... without gaps in each shard) and
+    ``grown_shard`` (the shard if there were one more). Columns that already have these names hold an
+    earlier assignment and are replaced. Repeated rows share a shard and get slots of their own.
 
     A shard is numbered in the parts in which the documents were read, and each part starts
     where the earlier ones end, so no task numbers a whole shard.
     """
-    text = F.coalesce(F.encode("text", "UTF-8"), F.lit(b""))
     placed = staged(docs.select(
-        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"), jump_hash(F.col("doc_id"), shards).alias("to"),
-        F.spark_partition_id().alias("part"),
-    ).select("doc_id", "size", "text_crc32", "to.shard", "to.grown_shard", "part"), "placed")
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
+        jump_hash(F.col("doc_id"), shards).alias("to"), F.spark_partition_id().alias("part"),
+        F.monotonically_increasing_id().alias("row"),
+    ).select("doc", "to.shard", "to.grown_shard", "part", "row"), "placed")
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(
         Window.unboundedPreceding, -1)
     starts = placed.groupBy("shard", "part").agg(F.count(F.lit(1)).alias("n")).select(
         "shard", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
-    within = Window.partitionBy("shard", "part").orderBy("doc_id", "text_crc32")
+    within = Window.partitionBy("shard", "part").orderBy("row")
     numbered = placed.withColumn("nth", F.row_number().over(within) - 1)
+    kept = [c for c in docs.columns if c.lower() not in ("shard", "slot", "grown_shard")]
     return numbered.join(starts, ["shard", "part"]).select(
-        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard",
+        *[F.col(f"doc.`{c}`") for c in kept], "shard",
         (F.col("first") + F.col("nth")).cast("long").alias("slot"), "grown_shard")
