@@ -15,7 +15,17 @@ ACCEPTED_REGIONS = ["North", "South", "Central"]
 
 def null_counts(df: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
     """``table, column, failures``: NULL count of each column, one pass over ``df``."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+    return _failures(df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns]), table, columns)
+
+
+def monthly_null_counts(figures: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
+    """As ``null_counts``, from the ``figures`` per branch month that ``pasted_figures`` and
+    ``sold_figures`` give."""
+    totals = [F.coalesce(F.sum(f"no_{c}"), F.lit(0)).alias(c) for c in columns]
+    return _failures(figures.agg(*totals), table, columns)
+
+
+def _failures(counts: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
     return counts.select(
         F.inline(
             F.array(
@@ -108,30 +118,45 @@ def unaccepted_values(df: DataFrame, column: str, accepted: Sequence[str]) -> Da
     return df.where(F.col(column).isNotNull() & ~F.col(column).isin(*accepted))
 
 
-def line_accounting(flagged: DataFrame, fact: DataFrame) -> DataFrame:
-    """Branch months where pasted lines differ from kept fact rows plus flagged repeats:
-    ``book, month, pasted, repeats, kept``. Join fan-out from a duplicated rep shows here."""
-    pasted = flagged.groupBy("book", "month").agg(
-        F.count(F.lit(1)).alias("pasted"),
-        F.count_if(F.col("is_repeat_paste")).alias("repeats"),
-    )
-    kept = fact.groupBy("book", "month").agg(F.count(F.lit(1)).alias("kept"))
+def _missing(*columns: str) -> list[Column]:
+    return [F.count_if(F.col(c).isNull()).alias(f"no_{c}") for c in columns]
+
+
+def pasted_figures(flagged: DataFrame) -> DataFrame:
+    """What the checks need of the flagged lines, per branch month: ``pasted`` lines, ``repeats`` and
+    lines without a key or product."""
+    return flagged.groupBy("book", "month").agg(
+        F.count(F.lit(1)).alias("pasted"), F.count_if("is_repeat_paste").alias("repeats"),
+        *_missing("line_key", "product_code"))
+
+
+def sold_figures(fact: DataFrame) -> DataFrame:
+    """What the checks need of the fact, per branch month: ``kept`` rows, ``line_revenue``,
+    ``line_units`` and rows without a key, price or region."""
+    return fact.groupBy("book", "month").agg(
+        F.count(F.lit(1)).alias("kept"),
+        F.round(F.sum("revenue"), 2).cast("decimal(18,2)").alias("line_revenue"),
+        F.sum("qty").cast("long").alias("line_units"),
+        *_missing("line_key", "unit_price", "region"))
+
+
+def line_accounting(pasted: DataFrame, sold: DataFrame) -> DataFrame:
+    """Branch months where pasted lines differ from kept fact rows plus flagged repeats, from
+    ``pasted_figures`` and ``sold_figures``: ``book, month, pasted, repeats, kept``. Join fan-out from a
+    duplicated rep shows here."""
     return (
-        pasted.join(kept, ["book", "month"], "left")
+        pasted.join(sold.select("book", "month", "kept"), ["book", "month"], "left")
         .select("book", "month", "pasted", "repeats",
                 F.coalesce("kept", F.lit(0)).cast("long").alias("kept"))
         .where(F.col("pasted") != F.col("kept") + F.col("repeats"))
     )
 
 
-def summary_totals(summary: DataFrame, fact: DataFrame) -> DataFrame:
-    """Branch months whose summary revenue or units differ from the fact's, or whose three
-    regions do not add up to revenue; NULL equals only NULL.
+def summary_totals(summary: DataFrame, sold: DataFrame) -> DataFrame:
+    """Branch months whose summary revenue or units differ from the fact's (``sold_figures``), or whose
+    three regions do not add up to revenue; NULL equals only NULL.
     ``book, month, revenue, line_revenue, regions_total``."""
-    lines = fact.groupBy("book", "month").agg(
-        F.round(F.sum("revenue"), 2).cast("decimal(18,2)").alias("line_revenue"),
-        F.sum("qty").cast("long").alias("line_units"),
-    )
+    lines = sold.select("book", "month", "line_revenue", "line_units")
     regions = F.round(F.col("north") + F.col("south") + F.col("central"), 2).cast("decimal(18,2)")
     joined = summary.join(lines, ["book", "month"]).withColumn("regions_total", regions)
     bad = (

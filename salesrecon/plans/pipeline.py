@@ -139,14 +139,22 @@ class SalesPipeline:
         return summaries.monthly_summary(self.fact)
 
     # quality
+    @cached_property
+    def pasted_figures(self) -> DataFrame:
+        return self._stage(quality.pasted_figures(self.flagged), "pasted-figures")
+
+    @cached_property
+    def sold_figures(self) -> DataFrame:
+        return self._stage(quality.sold_figures(self.fact), "sold-figures")
+
     def check_counts(self) -> DataFrame:
         """Failure counts of all sixteen checks: ``check, table, column, failures``."""
         not_null = (
-            quality.null_counts(self.flagged, "flag_repeats", ["line_key", "product_code"])
+            quality.monthly_null_counts(self.pasted_figures, "flag_repeats", ["line_key", "product_code"])
             .unionByName(quality.null_counts(self.windows, "price_windows", ["unit_price"]))
             .unionByName(quality.null_counts(self.reps, "stage_dimensions", ["rep_code"]))
-            .unionByName(quality.null_counts(self.fact, "sales_fact",
-                                             ["line_key", "unit_price", "region"]))
+            .unionByName(quality.monthly_null_counts(self.sold_figures, "sales_fact",
+                                                     ["line_key", "unit_price", "region"]))
             .unionByName(quality.null_counts(self.summary, "monthly_summary", ["month"]))
             .select(F.lit("check_not_null").alias("check"), "table", "column", "failures")
         )
@@ -197,10 +205,10 @@ class SalesPipeline:
             "source_row", "rep_code", "region")
 
     def check_line_accounting(self) -> DataFrame:
-        return quality.line_accounting(self.flagged, self.fact)
+        return quality.line_accounting(self.pasted_figures, self.sold_figures)
 
     def check_summary_totals(self) -> DataFrame:
-        return quality.summary_totals(self.summary, self.fact)
+        return quality.summary_totals(self.summary, self.sold_figures)
 
     # reconciliation
     @cached_property

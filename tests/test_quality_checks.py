@@ -21,6 +21,10 @@ def fact(spark):
         ("B2", "2024-01", "t", 2, None, None, 1, D("1.00"))], FACT)
 
 
+def sold(spark):
+    return quality.sold_figures(fact(spark).selectExpr("*", "product_code AS line_key", "revenue AS unit_price", "'North' AS region"))
+
+
 def reps(spark):
     return spark.createDataFrame(
         [("R1", "North"), ("R1", "East"), ("R2", None), (None, "north "), (None, "South")],
@@ -36,6 +40,13 @@ def test_nulls_are_counted_per_column(spark):
     assert rows(got) == [("fact", "product_code", 1), ("fact", "qty", 0), ("fact", "revenue", 1)]
 
 
+def test_nulls_are_counted_from_monthly_figures(spark):
+    columns = ["line_key", "unit_price", "region"]
+    assert rows(quality.monthly_null_counts(sold(spark), "f", columns)) == [
+        ("f", "line_key", 1), ("f", "region", 0), ("f", "unit_price", 1)]
+    assert {r.failures for r in quality.monthly_null_counts(sold(spark).limit(0), "f", columns).collect()} == {0}
+
+
 def test_repeated_values(spark):
     assert rows(quality.repeated_values(reps(spark), "reps", ["rep_code"])) == [("reps", "rep_code", "R1", 2)]
     got = quality.repeated_values(fact(spark), "fact", ["book", "month"])
@@ -59,7 +70,7 @@ def test_lines_that_are_neither_kept_nor_repeats(spark):
     pasted = spark.createDataFrame([("B1", "2024-01", False), ("B1", "2024-01", False), ("B1", "2024-02", False),
                                     ("B1", "2024-02", True), ("B3", "2024-01", False)],
                                    "book string, month string, is_repeat_paste boolean")
-    assert rows(quality.line_accounting(pasted, fact(spark))) == [
+    assert rows(quality.line_accounting(quality.pasted_figures(pasted.selectExpr("*", "'k' AS line_key", "'P1' AS product_code")), sold(spark))) == [
         ("B1", "2024-02", 2, 1, 2), ("B3", "2024-01", 1, 0, 0)]
 
 
@@ -70,7 +81,7 @@ def test_summary_totals_that_do_not_add_up(spark):
         ("B1", "2024-02", D("9.00"), 2, D("9.00"), D("0.00"), D("0.00")),
         ("B2", "2024-01", D("1.00"), 1, D("0.00"), D("0.50"), D("0.00"))],
         f"book string, month string, revenue {money}, units long, north {money}, south {money}, central {money}")
-    assert rows(quality.summary_totals(summary, fact(spark))) == [
+    assert rows(quality.summary_totals(summary, sold(spark))) == [
         ("B1", "2024-02", D("9.00"), D("10.00"), D("9.00")), ("B2", "2024-01", D("1.00"), D("1.00"), D("0.50"))]
 
 
