@@ -47,7 +47,11 @@ def signatures(words: DataFrame) -> DataFrame:
 
 def near_words(words: DataFrame) -> DataFrame:
     """Every two words that differ by exactly one inserted, deleted or replaced character, once:
-    ``word, n, other, other_n`` with ``word`` before ``other``."""
+    ``word, n, other, other_n`` with ``word`` before ``other``.
+
+    Both sides are shuffled. Each word has about fifteen signatures, which the size of the stored
+    words doesn't show, so Spark would take them for a small table and gather them in the driver.
+    """
     signed = signatures(words)
     other = signed.select("signature", "side", F.col("word").alias("other"), F.col("n").alias("other_n"))
     a, b = F.length("word"), F.length("other")
@@ -55,7 +59,7 @@ def near_words(words: DataFrame) -> DataFrame:
     start = lambda c: F.substring(c, F.lit(1), half)
     # Two words that share both halves meet twice; the first meeting counts.
     once = (F.col("side") == 0) | (start("word") != start("other"))
-    return signed.join(other, ["signature", "side"]).where(
+    return signed.join(other.hint("merge"), ["signature", "side"]).where(
         (F.col("word") < F.col("other")) & once & (F.levenshtein("word", "other", 1) == 1)
     ).select("word", "n", "other", "other_n")
 
@@ -66,7 +70,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     links = forms.select("word", F.col("form").alias("root"))
     while True:
         onward = links.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        links = staged(links.join(onward, "root", "left").select(
+        links = staged(links.join(onward.hint("merge"), "root", "left").select(
             "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "roots")
         if links.where("moved").isEmpty():
             return links.select("word", "root")
@@ -92,7 +96,7 @@ def spelling_forms(words: DataFrame, min_chars: int = 5, min_count: int = 3, rat
     usual = -F.col("best.less") >= ratio * F.col("n")
     forms = near.select("word", "n_near", F.when(usual, F.col("best.near")).alias("form"),
                         F.when(usual, -F.col("best.less")).alias("form_n"))
-    return words.join(forms, "word", "left").join(
-        _roots(forms.where(F.col("form").isNotNull())), "word", "left").select(
+    roots = _roots(forms.where(F.col("form").isNotNull()))
+    return words.join(forms.hint("merge"), "word", "left").join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n",
         F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), "form_n")

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from salesrecon.llm.shared import staged
 from salesrecon.llm.spelling import near_words, spelling_forms, word_counts
 from tests.llm.conftest import DOCS
 
@@ -64,3 +65,9 @@ def test_words_of_texts(spark):
     got = word_counts(spark.createDataFrame(list(enumerate(texts)), DOCS))
     assert dict(map(tuple, got.collect())) == {"crème": 2, "brÛlÉe": 1, "x": 2, "ÉÉ": 1, "éé": 1}
     assert spelling_forms(got).isEmpty()
+
+
+def test_signatures_are_not_gathered_in_the_driver(spark):
+    words = staged(spark.createDataFrame([("bread", 9), ("braed", 3), ("bred", 2)], WORDS), "words")
+    plan = near_words(words)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
