@@ -2,15 +2,15 @@
 
 Two streams run one after the other or side by side. The first takes in files that land in a folder,
 as exports (``binaryFile``) or as drop rows in Parquet. ``DropStream.process`` validates each
-micro-batch and stores its rejects, its file list and its ``arrivals``: one row per file with the lines
-that pass the file and row rules.
+micro-batch and stores its rejects, its file list, the ``lines`` that pass the file and row rules, and
+its ``arrivals``: one row per file with the number of these lines.
 
-The second reads the arrivals and keeps, in Spark's state store, each branch month's exports with
-their lines. Of all copies of a file the one modified last counts. A month that more than one export
-has lines for is refused whole. Whenever an export changes a month, its lines come out of the state,
-and only that month's repeat flags and summary are computed and stored anew. So a batch costs what it
-brings, however much has arrived before. An export is read, kept and compared whole; that is bounded, as
-a file fits the task that decodes it and a sheet has about a million rows.
+The second reads the arrivals and keeps, in Spark's state store, which exports each branch month has and
+which batch brought them. The lines stay in storage, so that the state takes little memory. Of all copies
+of a file the one modified last counts. A month that more than one export has lines for is refused whole.
+Whenever an export changes a month, only that month's repeat flags and summary are computed and stored
+anew, from the stored lines of the batch that brought the export that counts. So a batch costs what it
+brings, however much has arrived before.
 
 Readers take what was stored last for each month. Results depend neither on arrival order nor on
 batch boundaries, and a batch that is replayed after a restart leaves exactly what one run leaves.
@@ -18,7 +18,7 @@ batch boundaries, and a batch that is replayed after a restart leaves exactly wh
 
 import json
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -28,9 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from salesrecon.operators import dedupe
 from salesrecon.operators.summary import SUMMARY_COLUMNS
-from salesrecon.operators.validate import LINE_COLUMNS, REJECT_COLUMNS, Validation
+from salesrecon.operators.validate import BROADCAST_ROWS, LINE_COLUMNS, REJECT_COLUMNS, Validation
 from salesrecon.plans.pipeline import SalesPipeline
 from salesrecon.plans.publish import write_table
 from salesrecon.sources.drops import drop_sources, latest_files
@@ -50,10 +49,11 @@ REJECTS = "book string, source string, source_row int, rule string, message stri
 FLAG_COLUMNS = ["book", "month", "source", "source_row", "line_key", "is_repeat_paste"]
 FLAGS = ("book string, month string, source string, source_row int, line_key string, "
          "is_repeat_paste boolean, batch int")
-# An export's lines travel as JSON text, so that the state store's Python code need not read them.
-CONTENT = "array<struct<" + Validation.line_schema().replace(" ", ":").replace(",:", ",") + ">>"
-ARRIVALS = "book string, month string, source string, version string, lines string, batch int"
-MONTHS = "book string, month string, lines string, batch int"
+LINES = Validation.line_schema() + ", batch int"
+ARRIVALS = "book string, month string, source string, version string, lines long, batch int"
+# The one export of a branch month that counts and the batch that brought it, or NULL.
+MONTH = "book string, month string, source string, arrived int"
+MONTHS = MONTH + ", batch int"
 
 
 def read_drop_stream(spark: SparkSession, landing: str, fmt: str = "parquet",
@@ -78,17 +78,17 @@ def read_drop_stream(spark: SparkSession, landing: str, fmt: str = "parquet",
     return reader.schema(DROP_SCHEMA).parquet(landing)
 
 
-def month_lines(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take exports of one branch month into its state; gives the month's accepted lines."""
+def month_export(key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take exports of one branch month into its state; gives the export whose lines are accepted."""
     exports = json.loads(state.get[0]) if state.exists else {}
     for frame in arrivals:
-        for source, version, lines in zip(frame["source"], frame["version"], frame["lines"]):
+        for source, version, lines, batch in zip(frame["source"], frame["version"], frame["lines"], frame["batch"]):
             if source not in exports or version >= exports[source][0]:
-                exports[source] = (version, lines)
+                exports[source] = (version, int(lines), int(batch))
     state.update((json.dumps(exports),))
-    delivered = [lines for _, lines in exports.values() if lines != "[]"]
-    yield pd.DataFrame({"book": [key[0]], "month": [key[1]],
-                        "lines": delivered if len(delivered) == 1 else ["[]"]})
+    delivered = [(source, batch) for source, (_, lines, batch) in exports.items() if lines]
+    source, batch = delivered[0] if len(delivered) == 1 else (None, None)
+    yield pd.DataFrame({"book": [key[0]], "month": [key[1]], "source": [source], "arrived": [batch]})
 
 
 class DropStream:
@@ -118,6 +118,9 @@ class DropStream:
         except AnalysisException:  # nothing stored yet
             return self.spark.createDataFrame([], schema)
 
+    def _staging(self, name: str) -> Callable[[DataFrame, str], DataFrame]:
+        return lambda df, table: write_table(df, f"{self.out}/work/{name}/{table}")
+
     # running
     def start(self, drops: DataFrame, checkpoint: str) -> StreamingQuery:
         """Take in the ``drops`` that have landed; ``checkpoint`` is where Spark keeps its progress, so
@@ -137,8 +140,7 @@ class DropStream:
         months = (
             self.spark.readStream.schema(ARRIVALS).parquet(self._path("arrivals"))
             .groupBy("book", "month")
-            .applyInPandasWithState(month_lines, "book string, month string, lines string", "exports string",
-                                    "update", GroupStateTimeout.NoTimeout)
+            .applyInPandasWithState(month_export, MONTH, "exports string", "update", GroupStateTimeout.NoTimeout)
         )
         return (
             months.writeStream.outputMode("update").foreachBatch(self.store_months)
@@ -151,43 +153,51 @@ class DropStream:
         """The workbook tabs as the first arrivals. The marker comes last, so that a preparation that
         was stopped is made again."""
         empty = self.spark.createDataFrame([], DROP_SCHEMA)
-        lines = Validation(self.tab_rows, empty, self.master_rows).lines_before_overlap()
+        v = Validation(self.tab_rows, empty, self.master_rows, materialize=self._staging("workbooks"))
+        lines = write_table(v.lines_before_overlap(), self._path("lines", -1))
         tabs = lines.select("book", "source", "month", F.lit(None).cast("timestamp").alias("modified_at")).distinct()
         write_table(self._arrivals(tabs, lines, -1), self._path("arrivals", -1))
         write_table(self.spark.range(1), self._path("prepared"))
 
     def _arrivals(self, files: DataFrame, lines: DataFrame, batch_id: int) -> DataFrame:
-        """One row per export named after a month, with its lines; later versions sort last."""
-        content = lines.groupBy("book", "source").agg(F.to_json(F.collect_list(F.struct(*LINE_COLUMNS))).alias("lines"))
+        """One row per export named after a month, with its number of lines; later versions sort last."""
+        content = lines.groupBy("book", "source").agg(F.count(F.lit(1)).alias("lines"))
         version = F.concat_ws(" ", F.date_format("modified_at", "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit(f"{batch_id:012}"))
         return files.where(F.col("month").isNotNull()).join(content, ["book", "source"], "left").select(
-            "book", "month", "source", version.alias("version"), F.coalesce("lines", F.lit("[]")).alias("lines"))
+            "book", "month", "source", version.alias("version"), F.coalesce("lines", F.lit(0)).cast("long").alias("lines"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """One micro-batch of arrived drop files."""
         empty = self.spark.createDataFrame([], CELL_SCHEMA)
-        work = f"{self.out}/work/batch={batch_id}"
         batch = latest_files(batch)
-        v = Validation(empty, batch, self.master_rows,
-                       materialize=lambda df, name: write_table(df, f"{work}/{name}"))
+        v = Validation(empty, batch, self.master_rows, materialize=self._staging(f"batch={batch_id}"))
         rejects = v.file_rejects().where(F.col("rule") != "overlap").unionByName(v.row_rejects())
         write_table(rejects, self._path("rejects", batch_id))
         files = write_table(drop_sources(batch), self._path("files", batch_id))
-        write_table(self._arrivals(files, v.lines_before_overlap(), batch_id), self._path("arrivals", batch_id))
+        lines = write_table(v.lines_before_overlap(), self._path("lines", batch_id))
+        write_table(self._arrivals(files, lines, batch_id), self._path("arrivals", batch_id))
 
     def store_months(self, months: DataFrame, batch_id: int) -> None:
-        """Store the lines, flags and summaries of the branch months that have changed."""
-        lines = self._lines(write_table(months, self._path("months", batch_id)))
-        flags = dedupe.flag_repeats(dedupe.line_fingerprint(lines)).select(*FLAG_COLUMNS)
-        write_table(flags, self._path("flags", batch_id))
+        """Store the flags and summaries of the branch months that have changed."""
+        months = write_table(months, self._path("months", batch_id))
+        arrived = [row["arrived"] for row in months.select("arrived").distinct().collect()]
+        inputs = Inputs(self.tab_rows, self.master_rows, self.spark.createDataFrame([], DROP_SCHEMA))
+        # A replayed batch stages its lines in a folder of its own.
+        pipe = SalesPipeline(inputs, lines=self._lines(months, arrived), staging=f"{self.out}/work/months={batch_id}")
+        write_table(pipe.flagged.select(*FLAG_COLUMNS), self._path("flags", batch_id))
         if self.with_summary:
-            inputs = Inputs(self.tab_rows, self.master_rows, self.spark.createDataFrame([], DROP_SCHEMA))
-            summary = SalesPipeline(inputs, lines=lines).summary.select(*SUMMARY_COLUMNS)
-            write_table(summary, self._path("summary", batch_id))
+            write_table(pipe.summary.select(*SUMMARY_COLUMNS), self._path("summary", batch_id))
 
     # results
-    def _lines(self, months: DataFrame) -> DataFrame:
-        return months.select(F.inline(F.from_json("lines", CONTENT))).select(*LINE_COLUMNS)
+    def _lines(self, months: DataFrame, arrived: list[int] | None = None) -> DataFrame:
+        """The lines of the exports that count in ``months``; only the batches ``arrived`` are read."""
+        lines = self._read("lines", LINES)
+        if arrived is not None:
+            lines = lines.where(F.col("batch").isin([batch for batch in arrived if batch is not None]))
+        exports = months.select("book", "month", "source", F.col("arrived").alias("batch"))
+        # Stored exports look smaller than they are in memory, so they are counted.
+        exports = F.broadcast(exports) if exports.count() <= BROADCAST_ROWS else exports.hint("merge")
+        return lines.join(exports, ["book", "month", "source", "batch"], "left_semi").select(*LINE_COLUMNS)
 
     def _latest(self, df: DataFrame) -> DataFrame:
         """The rows of ``df`` that were stored last for their branch month."""

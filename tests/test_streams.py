@@ -2,11 +2,13 @@
 
 from datetime import timedelta
 
+import pandas as pd
 import pytest
 
 from salesrecon.plans.publish import new_run
 from salesrecon.session import shared_folder
 from salesrecon.streaming import DropStream
+from salesrecon.streaming.drops import month_export
 from tests.conftest import DROP_SCHEMA, SAVED, TAB_SCHEMA, day, row
 
 HEAD = "Date,Invoice #,Customer,Product Code,Qty,Rep Code"
@@ -76,3 +78,27 @@ def test_a_stopped_preparation_is_made_again(spark, stream, monkeypatch):
     drops = spark.readStream.schema(DROP_SCHEMA).parquet(landing)
     again.start(drops, f"{landing}-progress").awaitTermination()
     assert state(again)[3] == [("B1", "2023-11", 3), ("B2", "2023-10", 5)]
+
+
+class KeptState:
+    """The part of Spark's group state that the function uses."""
+
+    exists = False
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_state_keeps_no_lines():
+    """The state names exports and their batches, however many lines they have."""
+    state = KeptState()
+
+    def take(source, version, lines, batch):
+        frame = pd.DataFrame({"source": [source], "version": [version], "lines": [lines], "batch": [batch]})
+        (month,) = month_export(("B1", "2024-01"), iter([frame]), state)
+        return month["source"][0], month["arrived"][0]
+
+    assert take("2024-01.csv", "2024-02-01 0", 1_000_000, 0) == ("2024-01.csv", 0)
+    assert take("Raw - 2024-01", "-1", 5, -1) == (None, None)
+    assert take("2024-01.csv", "2024-02-02 1", 0, 1) == ("Raw - 2024-01", -1)
+    assert len(state.get[0]) < 200
