@@ -40,3 +40,33 @@ def test_repeats_by_month(spark, materialize, monkeypatch, most):
     flagged = dedupe.flag_repeats(lines, materialize=materialize)
     assert rows_of(flagged) == rows_of(dedupe.flag_repeats(lines))
     assert flagged.where("is_repeat_paste").count() == 13
+
+
+@pytest.fixture
+def apart(monkeypatch):
+    """How many rows each split keeps together with others, so that they are shuffled whole."""
+    counts, split = [], dedupe.split_groups
+
+    def counted(*args):
+        once, several = split(*args)
+        counts.append(several.count())
+        return once, several
+
+    monkeypatch.setattr(dedupe, "split_groups", counted)
+    return counts
+
+
+def test_only_repeated_lines_are_shuffled(spark, materialize, apart):
+    rows = [("B1", "2024-01", n, f"k{n}") for n in range(1000)] + [("B1", "2024-01", 1000, "k5")]
+    lines = spark.createDataFrame(rows, "book string, month string, source_row int, line_key string")
+    flagged = dedupe.flag_repeats(lines, materialize=materialize)
+    assert [r.source_row for r in flagged.where("is_repeat_paste").collect()] == [1000]
+    assert flagged.count() == 1001
+    assert 2 <= apart[0] < 20
+
+
+def test_rows_with_a_key_of_their_own(spark, materialize):
+    rows = [(f"k{n}", n) for n in range(50)] + [("k7", 50), (None, 51), (None, 52)]
+    once, several = dedupe.split_repeated(spark.createDataFrame(rows, "key string, n int"), "key", materialize, "keys")
+    assert sorted(r.n for r in several.collect()) == [7, 50, 51, 52]
+    assert sorted(r.n for r in once.collect()) == [n for n in range(50) if n != 7]
