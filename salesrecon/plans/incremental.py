@@ -124,6 +124,8 @@ class LineStore:
             else self.spark.createDataFrame([], SOURCES)
         units = write_table(changed_units(before, sources), f"{run}.staging/units")
         tabs, files = exports_of(units, sources, tab_rows, *deliveries)
+        if last is None:
+            tabs = tab_rows  # all are new, so their rows need no looking up
         found = Validation(tabs, files, self.spark.createDataFrame([], tab_rows.schema),
                            materialize=lambda df, name: write_table(df, f"{run}.staging/{name}"))
         parts = self.parts()
@@ -142,6 +144,11 @@ class LineStore:
         part = F.coalesce(F.nullif(_month(F.col("source")), F.lit("")), F.lit(NO_MONTH)).alias("part")
         months = {r[0] for r in units.select(F.when(F.col("unit").rlike(r"^\d{4}-\d{2}$"), F.col("unit"))
                                              .otherwise(NO_MONTH)).distinct().collect()}
+        if not any(name == table and month in months for name, month in parts):
+            # Nothing is stored that the rows could replace, so all are new and are written once.
+            written = write_table(rows.select(*columns, part), f"{run}/{table}", ["part"])
+            parts.update({(table, r[0]): run for r in written.select("part").distinct().collect()})
+            return written.select(F.lit("added").alias("change"), *columns)
         stored = self._stored(table, months).withColumn("unit", _unit(F.col("source")))
         replaced = stored.join(units, ["book", "unit"], "left_semi").select(*columns, F.lit(-1).alias("n"))
         new = write_table(rows.select(*columns), f"{run}.staging/{table}")

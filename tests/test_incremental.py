@@ -93,3 +93,12 @@ def test_any_order_of_deliveries_ends_alike(load):
     deal.shuffle(files)
     for k in (5, 12):
         load(tab("2023-01", 1), files[:k])
+
+
+def test_a_first_load_stores_each_line_once(spark):
+    store = LineStore(spark, new_run(f"{shared_folder(spark)}/tests/incremental"))
+    changes = store.load(spark.createDataFrame(tab("2023-01", 1, 2), TAB_SCHEMA),
+                         spark.createDataFrame([export("2023-02.csv", 3)], DROP_SCHEMA))
+    assert {c.change for c in changes.collect()} == {"added"}
+    # What was added is read from the stored lines themselves, not from a second table.
+    assert sorted(changes.inputFiles()) == sorted(store.lines().inputFiles())
