@@ -46,3 +46,12 @@ def test_repeat_flags_use_an_aggregate_not_a_window(pipe):
     plan = plan_of(dedupe.flag_repeats(dedupe.line_fingerprint(pipe.lines)))
     assert "Window" not in plan
     assert "HashAggregate" in plan
+
+
+def test_invoices_are_counted_without_carrying_sums(pipe):
+    from salesrecon.operators import summary
+
+    for df in (summary.monthly_summary(pipe.fact), summary.company_rollup(pipe.fact)):
+        by_invoice = [line for line in plan_of(df).split("\n") if "Aggregate(keys=" in line
+                      and "invoice#" in line.split("functions=")[0]]
+        assert by_invoice and not any("sum(" in line for line in by_invoice)
