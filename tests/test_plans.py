@@ -55,3 +55,7 @@ def test_invoices_are_counted_without_carrying_sums(pipe):
         by_invoice = [line for line in plan_of(df).split("\n") if "Aggregate(keys=" in line
                       and "invoice#" in line.split("functions=")[0]]
         assert by_invoice and not any("sum(" in line for line in by_invoice)
+
+
+def test_summaries_are_computed_once(pipe):
+    assert "Aggregate" not in plan_of(pipe.summary) + plan_of(pipe.legacy_summary)
