@@ -59,3 +59,12 @@ def test_invoices_are_counted_without_carrying_sums(pipe):
 
 def test_summaries_are_computed_once(pipe):
     assert "Aggregate" not in plan_of(pipe.summary) + plan_of(pipe.legacy_summary)
+
+
+def test_evidence_of_old_prices_is_shuffled_once(spark):
+    from salesrecon.operators import reconcile
+
+    detail = spark.createDataFrame([], "book string, month string, product_code string, product_name string, "
+                                       "legacy_price decimal(10,2), unit_price decimal(10,2), qty long, effect decimal(18,2)")
+    logical = reconcile.stale_price_causes(detail.repartition(4))
+    assert plan_of(logical).count("Exchange hashpartitioning(book") == 1
