@@ -70,3 +70,13 @@ def test_rows_with_a_key_of_their_own(spark, materialize):
     once, several = dedupe.split_repeated(spark.createDataFrame(rows, "key string, n int"), "key", materialize, "keys")
     assert sorted(r.n for r in several.collect()) == [7, 50, 51, 52]
     assert sorted(r.n for r in once.collect()) == [n for n in range(50) if n != 7]
+
+
+def test_many_repeated_keys_do_not_make_all_rows_be_shuffled(spark, materialize, monkeypatch):
+    monkeypatch.setattr(dedupe, "BROADCAST_GROUPS", 100)
+    monkeypatch.setattr(dedupe, "KEY_SLOTS", 100)
+    rows = [(f"k{n}", n) for n in range(3000)] + [(f"k{n}", 3000 + n) for n in range(150)]
+    once, several = dedupe.split_repeated(spark.createDataFrame(rows, "key string, n int"), "key", materialize, "keys")
+    together = {r.n for r in several.collect()}
+    assert {*range(150), *range(3000, 3150)} <= together and len(together) < 600
+    assert once.count() == 3150 - len(together)
